@@ -7,11 +7,16 @@ collects data to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busaudit.operators import batches, calendars, geofence, matching, scoring, trips
-from busaudit.plans.stages import indicator_stage, trip_stage
+from busaudit.functions.windows import materialize
+from busaudit.operators import batches, calendars, geofence, history, legacy, matching, reports, scoring, trips
+from busaudit.plans import refresh
+from busaudit.plans.stages import IndicatorStage, indicator_stage, trip_stage
+from busaudit.sources import sinks
 from busaudit.rules import LEGACY
 from busaudit.schemas import INDICATOR_COLUMNS, PASSAGE_COLUMNS, TRIP_COLUMNS
 from busaudit.sources.tables import Tables, read_gps
@@ -261,3 +266,169 @@ def build_indicators_job(spark: SparkSession, root: str) -> DataFrame:
 
 def vehicle_weighted_scores_job(spark: SparkSession, root: str) -> DataFrame:
     return scoring.vehicle_weighted_scores(_indicators(spark, root).indicators)
+
+
+# --- derived reports -------------------------------------------------------------------------
+
+
+def monthly_compliance_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_compliance_report(_indicators(spark, root).indicators)
+
+
+def contract_month_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.contract_month_scorecard(_indicators(spark, root).indicators)
+
+
+def daily_service_delivery_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_service_delivery(_indicators(spark, root).indicators)
+
+
+def lowest_compliance_lines_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lowest_compliance_lines(reports.contract_month_scorecard(_indicators(spark, root).indicators))
+
+
+def failure_reason_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.failure_reason_counts(_indicators(spark, root).indicators)
+
+
+def punctuality_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.punctuality_by_hour(_indicators(spark, root).indicators)
+
+
+def vehicle_month_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    s = _indicators(spark, root)
+    return reports.vehicle_month_summary(s.trips, s.matches, s.extras, s.indicators)
+
+
+def unrostered_vehicle_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    s = _indicators(spark, root)
+    return reports.unrostered_vehicle_trips(s.matches, s.batch_trips, s.fleet)
+
+
+def checkpoint_miss_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.checkpoint_miss_rates(_stored_stage(spark, root).passages)
+
+
+def observed_headways_job(spark: SparkSession, root: str) -> DataFrame:
+    s = _indicators(spark, root)
+    return reports.observed_headways(s.trips, s.matches)
+
+
+def trip_duration_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.trip_duration_quantiles(_stored_stage(spark, root).trips)
+
+
+def trips_per_vehicle_day_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.trips_per_vehicle_day(_stored_stage(spark, root).trips)
+
+
+def travel_time_by_hour_job(spark: SparkSession, root: str) -> DataFrame:
+    s = _stored_stage(spark, root)
+    return reports.travel_time_by_hour(s.trips, s.limits)
+
+
+def segment_running_times_job(spark: SparkSession, root: str) -> DataFrame:
+    s = _stored_stage(spark, root)
+    return reports.segment_running_times(s.trips, s.visits)
+
+
+def cumulative_service_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cumulative_service(_indicators(spark, root).ledger)
+
+
+# --- legacy rule set -------------------------------------------------------------------------
+
+
+def _legacy_stage(spark: SparkSession, root: str):
+    return trip_stage(_tables(spark, root), rules=LEGACY)
+
+
+def legacy_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    s = _legacy_stage(spark, root)
+    return legacy.legacy_trips(s.candidates, s.limits).select(*TRIP_COLUMNS)
+
+
+def _legacy_ledger(spark: SparkSession, root: str) -> DataFrame:
+    s = _legacy_stage(spark, root)
+    kept = materialize(legacy.legacy_trips(s.candidates, s.limits).select(*TRIP_COLUMNS))
+    scored = IndicatorStage(s.tables, kept, s.scope, LEGACY)
+    return legacy.legacy_ledger(scored.slots, scored.batch_trips, scored.fleet, scored.scored_scope)
+
+
+def legacy_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    return _legacy_ledger(spark, root)
+
+
+def legacy_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return legacy.legacy_report(_legacy_ledger(spark, root))
+
+
+def legacy_vs_production_diff_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    production = trip_stage(t).trips
+    old = trip_stage(t, rules=LEGACY)
+    return reports.rule_set_diff(production, legacy.legacy_trips(old.candidates, old.limits))
+
+
+# --- run bookkeeping ---------------------------------------------------------------------------
+
+
+def batch_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.stage_status(_stored_stage(spark, root))
+
+
+def pending_batches_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return history.pending_batches(t.batch_manifest, t.run_history)
+
+
+def pending_stages_job(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return history.pending_stages(t.batch_manifest, t.run_history)
+
+
+def upsert_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """History after recording this run's stage outcomes for the pending batches."""
+    t = _tables(spark, root)
+    names = history.pending_batches(t.batch_manifest, t.run_history).select("dataset_name")
+    stage = trip_stage(t, scope=refresh.batch_scope_for(t, names))
+    status = refresh.stage_status(stage)
+    manifest = t.batch_manifest.select(
+        F.col("name").alias("dataset_name"),
+        F.col("table_name").alias("dataset_db_table"),
+        F.col("last_updated").alias("dataset_last_updated"),
+    )
+    return history.upsert_history(t.run_history, status.join(manifest, "dataset_name", "left"))
+
+
+def _run_folder(spark: SparkSession) -> str:
+    """A fresh folder for this run's stored outputs, under the session's shared checkpoint folder."""
+    base = spark.sparkContext.getCheckpointDir()
+    if not base:
+        raise ValueError("set spark.checkpoint.dir (a shared folder) or pass an output folder explicitly")
+    return f"{base}/busaudit-runs/{uuid.uuid4().hex}"
+
+
+def refresh_batches_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return refresh.refresh(_tables(spark, root), refresh.OutputPaths(out or _run_folder(spark)))
+
+
+def retry_indicators_job(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.retry_indicators(_tables(spark, root))
+
+
+def rerun_batch_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    return refresh.rerun_batch(t, refresh.largest_batch(t), refresh.OutputPaths(out or _run_folder(spark)))
+
+
+def replace_batch_outputs_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store trips of every batch, then replace the pending batches' rows; returns the stored table."""
+    t = _tables(spark, root)
+    paths = refresh.OutputPaths(out or _run_folder(spark))
+    everything = trip_stage(t).trips
+    sinks.write_trips(everything, paths.trips)
+    pending = history.pending_batches(t.batch_manifest, t.run_history).select("dataset_name")
+    rerun = refresh.rerun_batch(t, pending)
+    sinks.write_trips(rerun, paths.trips, pending)
+    return spark.read.parquet(paths.trips).select(*TRIP_COLUMNS)

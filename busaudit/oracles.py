@@ -1,0 +1,5 @@
+"""DuckDB statements that state what some jobs return, over views named after the input tables."""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
