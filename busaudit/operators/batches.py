@@ -147,3 +147,64 @@ def unknown_vehicles(gps_pings: DataFrame, rosters: DataFrame) -> DataFrame:
         .join(similar.withColumn("parecido", F.lit(True)), ["id_contrato", "_key"], "left")
         .select("dataset_name", "id_vehiculo", "n_pings", F.coalesce("parecido", F.lit(False)).alias("parecido"))
     )
+
+
+# DuckDB statements over tables registered under their own names, stating
+# what the operators above return; tests compare the two.
+BATCH_CONTRACT_SQL = """
+SELECT dataset_name, min(servicio) AS id_contrato, count(DISTINCT servicio) AS n_contratos
+FROM gps_pings GROUP BY dataset_name
+"""
+
+BATCH_VEHICLES_SQL = """
+SELECT dataset_name, ppu AS id_vehiculo, count(*) AS n_pings FROM gps_pings GROUP BY dataset_name, ppu
+"""
+
+BATCH_PERIOD_SQL = """
+SELECT dataset_name,
+       CAST(date_trunc('month', min(gps_fecha_hora_chile)) AS DATE) AS fe_ini,
+       last_day(CAST(min(gps_fecha_hora_chile) AS DATE)) AS fe_fin
+FROM gps_pings GROUP BY dataset_name
+"""
+
+MAX_RADIUS_SQL = """
+SELECT id_contrato, max(radio) AS max_radius FROM checkpoints GROUP BY id_contrato
+"""
+
+CHECK_CONTRACTS_SQL = """
+WITH c AS (SELECT dataset_name, min(servicio) AS id_contrato FROM gps_pings GROUP BY dataset_name)
+SELECT c.dataset_name, c.id_contrato,
+       c.id_contrato IS NULL OR c.id_contrato NOT IN (SELECT id_contrato FROM base_plans WHERE id_contrato IS NOT NULL) AS falta_po,
+       c.id_contrato IS NULL OR c.id_contrato NOT IN (SELECT id_contrato FROM checkpoints WHERE id_contrato IS NOT NULL) AS falta_pc
+FROM c
+"""
+
+GPS_QUALITY_PROFILE_SQL = """
+WITH p AS (
+  SELECT dataset_name, CAST(date_trunc('month', min(gps_fecha_hora_chile)) AS DATE) AS fe_ini,
+         last_day(CAST(min(gps_fecha_hora_chile) AS DATE)) AS fe_fin
+  FROM gps_pings GROUP BY dataset_name),
+u AS (SELECT dataset_name, count(*) AS n FROM (SELECT DISTINCT * FROM gps_pings) GROUP BY dataset_name)
+SELECT g.dataset_name,
+       count(*) AS n_pings,
+       count(*) - any_value(u.n) AS n_repetidos,
+       count(*) FILTER (WHERE gps_longitud IS NULL OR gps_latitud IS NULL) AS n_sin_posicion,
+       count(*) FILTER (WHERE gps_longitud = 0 AND gps_latitud = 0) AS n_posicion_cero,
+       count(*) FILTER (WHERE CAST(gps_fecha_hora_chile AS DATE) NOT BETWEEN p.fe_ini AND p.fe_fin) AS n_fuera_periodo,
+       count(DISTINCT ppu) AS n_vehiculos,
+       count(DISTINCT servicio) AS n_contratos,
+       min(gps_fecha_hora_chile) AS primera,
+       max(gps_fecha_hora_chile) AS ultima
+FROM gps_pings g JOIN p USING (dataset_name) JOIN u USING (dataset_name)
+GROUP BY g.dataset_name
+"""
+
+UNKNOWN_VEHICLES_SQL = """
+WITH c AS (SELECT dataset_name, min(servicio) AS id_contrato FROM gps_pings GROUP BY dataset_name),
+v AS (SELECT dataset_name, ppu AS id_vehiculo, count(*) AS n_pings FROM gps_pings GROUP BY dataset_name, ppu)
+SELECT v.dataset_name, v.id_vehiculo, v.n_pings,
+       EXISTS (SELECT 1 FROM rosters r WHERE r.id_contrato = c.id_contrato
+               AND regexp_replace(upper(r.id_vehiculo), '[ -]', '', 'g') = regexp_replace(upper(v.id_vehiculo), '[ -]', '', 'g')) AS parecido
+FROM v JOIN c USING (dataset_name)
+WHERE NOT EXISTS (SELECT 1 FROM rosters r WHERE r.id_contrato = c.id_contrato AND r.id_vehiculo = v.id_vehiculo)
+"""

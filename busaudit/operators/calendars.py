@@ -289,3 +289,97 @@ def scoped_plan_rows(tables, scope: DataFrame) -> DataFrame:
     return grid.join(counts, ["dataset_name", "tabla"], "left").select(
         "dataset_name", "id_contrato", "tabla", F.coalesce("filas", F.lit(0)).cast("long").alias("filas")
     )
+
+
+# DuckDB statements over tables registered under their own names, stating
+# what the operators above return; tests compare the two.
+_SCOPE_SQL = """
+scope AS (
+  SELECT dataset_name, min(servicio) AS id_contrato,
+         CAST(date_trunc('month', min(gps_fecha_hora_chile)) AS DATE) AS fe_ini,
+         last_day(CAST(min(gps_fecha_hora_chile) AS DATE)) AS fe_fin
+  FROM gps_pings GROUP BY dataset_name),
+days AS (
+  SELECT dataset_name, id_contrato, CAST(g AS DATE) AS fe_fecha
+  FROM scope, unnest(generate_series(CAST(fe_ini AS TIMESTAMP), CAST(fe_fin AS TIMESTAMP), INTERVAL 1 DAY)) AS t(g)),
+base AS (
+  SELECT d.dataset_name, d.id_contrato, d.fe_fecha, p.id_po, p.id_it, p.id_pc, p.id_ve
+  FROM days d JOIN base_plans p ON p.id_contrato = d.id_contrato AND d.fe_fecha BETWEEN p.fecha_inicio AND p.fecha_fin),
+exc AS (
+  SELECT s.dataset_name, s.id_contrato, e.fecha AS fe_fecha, e.id_po, e.id_it, e.id_pc, e.id_ve
+  FROM scope s JOIN plan_exceptions e ON e.id_contrato = s.id_contrato AND e.fecha BETWEEN s.fe_ini AND s.fe_fin),
+calendar AS (
+  SELECT * FROM exc
+  UNION
+  SELECT * FROM base b WHERE NOT EXISTS (SELECT 1 FROM exc WHERE exc.dataset_name = b.dataset_name AND exc.fe_fecha = b.fe_fecha))
+"""
+
+BASE_CALENDAR_SQL = "WITH " + _SCOPE_SQL + "SELECT * FROM base"
+
+EFFECTIVE_CALENDAR_SQL = "WITH " + _SCOPE_SQL + "SELECT * FROM calendar"
+
+PLAN_GAPS_SQL = "WITH " + _SCOPE_SQL + """
+SELECT d.dataset_name, d.id_contrato, d.fe_fecha,
+       (SELECT count(*) FROM (SELECT DISTINCT id_po, id_it, id_pc, id_ve FROM calendar c
+                              WHERE c.dataset_name = d.dataset_name AND c.fe_fecha = d.fe_fecha)) AS n_planes
+FROM days d
+WHERE (SELECT count(*) FROM (SELECT DISTINCT id_po, id_it, id_pc, id_ve FROM calendar c
+                             WHERE c.dataset_name = d.dataset_name AND c.fe_fecha = d.fe_fecha)) <> 1
+"""
+
+ROUTE_TIME_LIMITS_SQL = "WITH " + _SCOPE_SQL + """
+SELECT s.dataset_name, s.id_pc, l.id_servicio, l.id_sentido, l.t_max
+FROM (SELECT DISTINCT dataset_name, id_contrato, id_pc FROM calendar WHERE id_it IS NOT NULL) s
+JOIN (SELECT id_contrato, id_servicio, id_sentido, max(t_max) AS t_max FROM timetables GROUP BY ALL) l
+  ON l.id_contrato = s.id_contrato
+"""
+
+ROUTE_TERMINALS_SQL = "WITH " + _SCOPE_SQL + """
+SELECT s.dataset_name, s.id_pc, p.id_servicio, p.id_sentido, max(p.n_pc) AS max_pc
+FROM (SELECT DISTINCT dataset_name, id_contrato, id_pc FROM calendar) s
+JOIN checkpoints p ON p.id_contrato = s.id_contrato AND p.id_pc = s.id_pc
+WHERE p.n_pc IS NOT NULL
+GROUP BY ALL
+"""
+
+FLEET_CALENDAR_SQL = "WITH " + _SCOPE_SQL + """
+SELECT c.dataset_name, c.id_contrato, c.fe_fecha, c.id_po, c.id_pc, c.id_ve, r.id_servicio, r.id_vehiculo
+FROM calendar c LEFT JOIN rosters r ON r.id_contrato = c.id_contrato AND r.id_ve = c.id_ve
+"""
+
+CHECKPOINT_CALENDAR_SQL = "WITH " + _SCOPE_SQL + """
+, joined AS (
+  SELECT c.dataset_name, c.id_contrato, c.fe_fecha, c.id_pc, p.id_servicio, p.id_sentido, p.n_pc, p.radio, p.lon, p.lat
+  FROM calendar c LEFT JOIN checkpoints p ON p.id_contrato = c.id_contrato AND p.id_pc = c.id_pc)
+SELECT dataset_name, id_contrato, fe_fecha, id_pc, id_servicio, id_sentido, n_pc, radio, lon, lat
+FROM joined
+QUALIFY row_number() OVER (PARTITION BY dataset_name, fe_fecha, id_pc, id_servicio, id_sentido, n_pc
+                           ORDER BY radio NULLS LAST, lon NULLS LAST, lat NULLS LAST) = 1
+"""
+
+DANGLING_PLAN_VERSIONS_SQL = """
+WITH plans AS (
+  SELECT 'po' AS origen, id_contrato, id_po, id_it, id_pc, id_ve FROM base_plans
+  UNION ALL
+  SELECT 'poe', id_contrato, id_po, id_it, id_pc, id_ve FROM plan_exceptions)
+SELECT DISTINCT origen, id_contrato, id_po, 'it' AS tipo, id_it AS version FROM plans p
+WHERE NOT EXISTS (SELECT 1 FROM timetables t WHERE t.id_contrato = p.id_contrato AND t.id_it = p.id_it)
+UNION
+SELECT DISTINCT origen, id_contrato, id_po, 'pc', id_pc FROM plans p
+WHERE NOT EXISTS (SELECT 1 FROM checkpoints t WHERE t.id_contrato = p.id_contrato AND t.id_pc = p.id_pc)
+UNION
+SELECT DISTINCT origen, id_contrato, id_po, 've', id_ve FROM plans p
+WHERE NOT EXISTS (SELECT 1 FROM rosters t WHERE t.id_contrato = p.id_contrato AND t.id_ve = p.id_ve)
+"""
+
+SCOPED_PLAN_ROWS_SQL = "WITH " + _SCOPE_SQL + """
+SELECT s.dataset_name, s.id_contrato, t.tabla,
+       CASE t.tabla
+         WHEN 'po' THEN (SELECT count(*) FROM base_plans x WHERE x.id_contrato = s.id_contrato)
+         WHEN 'poe' THEN (SELECT count(*) FROM plan_exceptions x WHERE x.id_contrato = s.id_contrato AND x.fecha BETWEEN s.fe_ini AND s.fe_fin)
+         WHEN 'pc' THEN (SELECT count(*) FROM checkpoints x WHERE x.id_contrato = s.id_contrato)
+         WHEN 'it' THEN (SELECT count(*) FROM timetables x WHERE x.id_contrato = s.id_contrato)
+         ELSE (SELECT count(*) FROM rosters x WHERE x.id_contrato = s.id_contrato)
+       END AS filas
+FROM scope s, (VALUES ('po'), ('poe'), ('pc'), ('it'), ('ve')) AS t(tabla)
+"""

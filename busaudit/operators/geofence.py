@@ -176,3 +176,15 @@ def checkpoint_dwell_times(states: DataFrame) -> DataFrame:
             F.floor(F.timestamp_diff("MICROSECOND", F.col("entrada"), F.col("salida")) / 1_000_000).cast("long").alias("segundos"),
         )
     )
+
+
+# DuckDB statement over the pings registered as ``gps_pings``, stating what
+# ``sequence_pings`` returns.
+SEQUENCE_PINGS_SQL = """
+SELECT dataset_name, ppu AS id_vehiculo,
+       row_number() OVER (PARTITION BY dataset_name, ppu
+                          ORDER BY gps_fecha_hora_chile, gps_longitud NULLS LAST, gps_latitud NULLS LAST) AS id_gps,
+       gps_fecha_hora_chile AS fechahora_local, CAST(gps_fecha_hora_chile AS DATE) AS fe_fecha,
+       gps_longitud AS lon, gps_latitud AS lat
+FROM gps_pings
+"""

@@ -96,7 +96,8 @@ class TripStage:
 
     @cached_property
     def visits(self) -> DataFrame:
-        return trips.first_passages(self.trimmed)
+        """First passages, checkpointed: both the trips and the passage table read them."""
+        return materialize(trips.first_passages(self.trimmed))
 
     @cached_property
     def candidates(self) -> DataFrame:

@@ -61,3 +61,12 @@ class Tables:
         values = {name: getattr(self, name) for name in INPUT_SCHEMAS}
         values["gps_pings"] = gps_pings
         return Tables(**values)
+
+
+# DuckDB statement over the pings registered as ``gps_pings``, stating what
+# ``read_gps`` returns.
+READ_GPS_SQL = """
+SELECT dataset_name, servicio, ppu AS id_vehiculo, gps_fecha_hora_chile AS fechahora_local,
+       CAST(gps_fecha_hora_chile AS DATE) AS fe_fecha, gps_longitud AS lon, gps_latitud AS lat
+FROM gps_pings
+"""
