@@ -17,6 +17,7 @@ from busaudit.operators import batches, calendars, geofence, history, legacy, ma
 from busaudit.plans import refresh
 from busaudit.plans.stages import IndicatorStage, indicator_stage, trip_stage
 from busaudit.sources import sinks
+from busaudit.streaming import pings as stream
 from busaudit.rules import LEGACY
 from busaudit.schemas import INDICATOR_COLUMNS, PASSAGE_COLUMNS, TRIP_COLUMNS
 from busaudit.sources.tables import Tables, read_gps
@@ -432,3 +433,33 @@ def replace_batch_outputs_job(spark: SparkSession, root: str, out: str | None =
     rerun = refresh.rerun_batch(t, pending)
     sinks.write_trips(rerun, paths.trips, pending)
     return spark.read.parquet(paths.trips).select(*TRIP_COLUMNS)
+
+
+# --- streaming -----------------------------------------------------------------------------------
+
+
+def _stream_folders(spark: SparkSession) -> tuple[str, str]:
+    run = _run_folder(spark)
+    return f"{run}/out", f"{run}/checkpoint"
+
+
+def stream_geofence_hits_job(spark: SparkSession, root: str) -> DataFrame:
+    """Hits emitted by the streaming geofence job after it has consumed every ping."""
+    out, checkpoint = _stream_folders(spark)
+    query = stream.start_geofence_hits(stream.read_ping_stream(spark, root), _tables(spark, root), out, checkpoint, once=True)
+    query.awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_feed_health_job(spark: SparkSession, root: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark)
+    query = stream.start_feed_health(stream.read_ping_stream(spark, root), out, checkpoint, once=True)
+    query.awaitTermination()
+    return stream.current_health(spark, out)
+
+
+def stream_trip_detection_job(spark: SparkSession, root: str) -> DataFrame:
+    out, checkpoint = _stream_folders(spark)
+    query = stream.start_trip_maintenance(stream.read_ping_stream(spark, root), _tables(spark, root), out, checkpoint, once=True)
+    query.awaitTermination()
+    return stream.current_trips(spark, out)
