@@ -163,7 +163,7 @@ def sequence_pings_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geofence_hits_job(spark: SparkSession, root: str) -> DataFrame:
-    return _all_batch_stage(spark, root).hits
+    return geofence.expand_runs(_all_batch_stage(spark, root).hits)
 
 
 def fence_transitions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +171,7 @@ def fence_transitions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def passage_events_job(spark: SparkSession, root: str) -> DataFrame:
-    return geofence.passage_events(_all_batch_stage(spark, root).states)
+    return geofence.passage_runs(_all_batch_stage(spark, root).hits)
 
 
 def debounce_events_job(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +179,7 @@ def debounce_events_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def checkpoint_dwell_times_job(spark: SparkSession, root: str) -> DataFrame:
-    return geofence.checkpoint_dwell_times(_all_batch_stage(spark, root).states)
+    return geofence.checkpoint_dwell_times(_all_batch_stage(spark, root).hits)
 
 
 # --- trips -----------------------------------------------------------------------------

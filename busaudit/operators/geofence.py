@@ -10,7 +10,7 @@ exchange instead of shuffling per step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from busaudit.functions.geo import cell_of, circle_cells, ellipsoid_distance
@@ -21,29 +21,48 @@ VEHICLE = ["dataset_name", "id_vehiculo"]
 TRACK = [*VEHICLE, *ROUTE]
 
 
-def sequence_pings(gps: DataFrame) -> DataFrame:
-    """Number each vehicle's pings 1, 2, ... in time order within its batch.
+COPIES = "n_copias"
 
-    Every ping takes a number, with or without position, so a gap in the
-    numbers of in-circle pings means the bus was elsewhere. Ties in time are
-    ordered by longitude then latitude, nulls last.
+
+def _copies(df: DataFrame) -> Column:
+    """Number of identical pings a row stands for (1 where the frame has no runs)."""
+    return F.col(COPIES) if COPIES in df.columns else F.lit(1)
+
+
+def ping_runs(gps: DataFrame) -> DataFrame:
+    """Number each vehicle's pings in time order, one row per run of identical pings.
+
+    Identical pings (same batch, vehicle, time and position) are collapsed by
+    a map-side aggregation before any shuffle, so a feed that repeats one
+    ping millions of times costs one row, not one sorted group. Each run
+    keeps the number of its first ping (``id_gps``) and its size
+    (``n_copias``); its pings take the numbers ``id_gps`` to
+    ``id_gps + n_copias - 1``.
 
     The numbering is split by day: each (batch, vehicle, day) is numbered by
-    its own window and shifted by the count of the vehicle's earlier days, so
-    no task has to sort a vehicle's whole month.
+    its own window over distinct pings and shifted by the count of the
+    vehicle's earlier days, so no task sorts a vehicle's whole month.
     """
     day_key = [*VEHICLE, "fe_fecha"]
+    # Pings always carry a time; stating it keeps both branches below
+    # identical, so Spark reuses one shuffle of the runs for both.
+    runs = (
+        gps.where(F.col("fe_fecha").isNotNull())
+        .groupBy(*day_key, "fechahora_local", "lon", "lat")
+        .agg(F.count(F.lit(1)).alias(COPIES))
+    )
     order = [F.col("fechahora_local").asc(), F.col("lon").asc_nulls_last(), F.col("lat").asc_nulls_last()]
-    within_day = gps.withColumn("_n", F.row_number().over(Window.partitionBy(*day_key).orderBy(*order)))
-    # Day sizes come from the numbered frame itself, so the pings are read and
-    # shuffled once; the per-day table has one row per vehicle and day.
-    per_day = within_day.groupBy(*day_key).agg(F.max("_n").alias("_cnt"))
+    running = Window.partitionBy(*day_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_day = runs.withColumn("_end", F.sum(COPIES).over(running))
+    # Day sizes come from the numbered frame itself; one row per vehicle and day.
+    per_day = within_day.groupBy(*day_key).agg(F.max("_end").alias("_cnt"))
     earlier = Window.partitionBy(*VEHICLE).orderBy("fe_fecha").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_day.select(*day_key, F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"))
     return within_day.join(offsets, day_key).select(
         "dataset_name",
         "id_vehiculo",
-        (F.col("_offset") + F.col("_n")).cast("long").alias("id_gps"),
+        (F.col("_offset") + F.col("_end") - F.col(COPIES) + 1).cast("long").alias("id_gps"),
+        F.col(COPIES).cast("long").alias(COPIES),
         "fechahora_local",
         "fe_fecha",
         "lon",
@@ -51,6 +70,35 @@ def sequence_pings(gps: DataFrame) -> DataFrame:
     )
 
 
+def expand_runs(runs: DataFrame, state: Column | None = None) -> DataFrame:
+    """One row per ping from rows that stand for runs of identical pings.
+
+    ``state`` (optional) gives the ``estado_evento`` of a run's ping from its
+    position ``_pos`` in the run. The expansion is a narrow generate; it is
+    only used for outputs that list every ping.
+    """
+    if COPIES not in runs.columns:
+        return runs if state is None else runs.withColumn("_pos", F.lit(0)).withColumn("estado_evento", state).drop("_pos")
+    rows = runs.select("*", F.posexplode(F.array_repeat(F.lit(0), F.col(COPIES).cast("int"))).alias("_pos", "_z"))
+    rows = rows.withColumn("id_gps", F.col("id_gps") + F.col("_pos"))
+    if state is not None:
+        rows = rows.withColumn("estado_evento", state)
+    return rows.drop("_pos", "_z", COPIES)
+
+
+def sequence_pings(gps: DataFrame) -> DataFrame:
+    """Number each vehicle's pings 1, 2, ... in time order within its batch.
+
+    Every ping takes a number, with or without position, so a gap in the
+    numbers of in-circle pings means the bus was elsewhere. Ties in time are
+    ordered by longitude then latitude, nulls last; identical pings take
+    consecutive numbers.
+    """
+    return expand_runs(ping_runs(gps)).select(
+        "dataset_name", "id_vehiculo", "id_gps", "fechahora_local", "fe_fecha", "lon", "lat"
+    )
+
+
 def fence_cells(calendar: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Circles of each contract's checkpoint sets, one row per grid cell touched."""
     circles = route_circles(checkpoints).where(
@@ -83,7 +131,8 @@ def geofence_hits(pings: DataFrame, calendar: DataFrame, checkpoints: DataFrame)
     cells their bounding box touches, so the join is an equi-join on
     (contract, checkpoint set, cell) with an exact distance test after it, and
     no pair can appear twice. Both right-hand tables grow with contracts and
-    days, not with pings, and are broadcast after a row-count check.
+    days, not with pings, and are broadcast after a row-count check. Runs of
+    identical pings (``n_copias``) are tested once and keep their size.
     """
     sets = small_table(checkpoint_sets_in_force(calendar))
     cells = small_table(fence_cells(calendar, checkpoints))
@@ -92,8 +141,9 @@ def geofence_hits(pings: DataFrame, calendar: DataFrame, checkpoints: DataFrame)
     )
     pairs = located.join(sets, ["dataset_name", "fe_fecha"]).join(cells, ["id_contrato", "id_pc", "cx", "cy"])
     inside = ellipsoid_distance(F.col("lon"), F.col("lat"), F.col("pc_lon"), F.col("pc_lat")) <= F.col("radio")
+    runs = [COPIES] if COPIES in pings.columns else []
     return pairs.where(inside).select(
-        "dataset_name", "id_vehiculo", "id_gps", "fechahora_local", *ROUTE, "n_pc"
+        "dataset_name", "id_vehiculo", "id_gps", *runs, "fechahora_local", *ROUTE, "n_pc"
     )
 
 
@@ -102,28 +152,53 @@ def by_vehicle(df: DataFrame) -> DataFrame:
     return df.repartition(*VEHICLE)
 
 
-def fence_transitions(hits: DataFrame) -> DataFrame:
-    """Mark each in-circle ping as entering (1), inside (0), leaving (-1) or a lone visit (11).
-
-    A visit is a run of consecutive ``id_gps`` within one vehicle, route and
-    ordinal. If the vehicle has a single hit at that checkpoint, it is marked
-    as entering.
-    """
-    w = Window.partitionBy(*TRACK, "n_pc").orderBy("id_gps")
-    prev = F.lag("id_gps").over(w)
-    nxt = F.lead("id_gps").over(w)
-    gid = F.col("id_gps")
+def _state(gid: Column, prev: Column, nxt: Column) -> Column:
+    """Visit state of one in-circle ping from the numbers of its neighbouring hits."""
     gap_after = gid + 1 < nxt
     gap_before = gid - 1 > prev
-    state = (
+    return (
         F.when(prev.isNull(), F.when(gap_after, 11).otherwise(1))
         .when(nxt.isNull(), F.when(gap_before, 11).otherwise(-1))
         .when(gap_after & gap_before, 11)
         .when(gap_after, -1)
         .when(gap_before, 1)
         .otherwise(0)
+        .cast("int")
+    )
+
+
+def _run_states(hits: DataFrame) -> DataFrame:
+    """States of the first (``_first``) and last (``_last``) ping of each run of hits.
+
+    Pings inside a run of identical pings are consecutive, so only the run's
+    ends can border a gap: the first ping's earlier neighbour is the previous
+    run's last ping and the last ping's later neighbour is the next run's
+    first. Every ping strictly inside a run is ``inside`` (0).
+    """
+    w = Window.partitionBy(*TRACK, "n_pc").orderBy("id_gps")
+    first = F.col("id_gps")
+    last = first + _copies(hits) - 1
+    prev_end = F.lag(last).over(w)
+    next_start = F.lead(first).over(w)
+    single = _copies(hits) == 1
+    return hits.withColumns(
+        {
+            "_first": _state(first, prev_end, F.when(single, next_start).otherwise(first + 1)),
+            "_last": _state(last, F.when(single, prev_end).otherwise(last - 1), next_start),
+        }
     )
-    return hits.withColumn("estado_evento", state.cast("int"))
+
+
+def fence_transitions(hits: DataFrame) -> DataFrame:
+    """Mark each in-circle ping as entering (1), inside (0), leaving (-1) or a lone visit (11).
+
+    A visit is a run of consecutive ``id_gps`` within one vehicle, route and
+    ordinal. If the vehicle has a single hit at that checkpoint, it is marked
+    as entering. Runs of identical pings are expanded to one row per ping.
+    """
+    last_pos = _copies(hits) - 1
+    state = F.when(F.col("_pos") == 0, F.col("_first")).when(F.col("_pos") == last_pos, F.col("_last")).otherwise(0)
+    return expand_runs(_run_states(hits), state.cast("int")).drop("_first", "_last")
 
 
 def passage_events(states: DataFrame) -> DataFrame:
@@ -134,6 +209,27 @@ def passage_events(states: DataFrame) -> DataFrame:
     )
 
 
+def passage_runs(hits: DataFrame) -> DataFrame:
+    """``passage_events`` computed on runs of hits, without expanding them.
+
+    A run yields at most one event: at the origin only its last ping can be
+    leaving (-1) or a lone visit (11), elsewhere only its first ping can be
+    entering (1) or a lone visit. The result has one row per event ping, as
+    if the runs had been expanded.
+    """
+    origin = F.col("n_pc") == 1
+    events = _run_states(hits).select(
+        "dataset_name",
+        "id_vehiculo",
+        F.when(origin, F.col("id_gps") + _copies(hits) - 1).otherwise(F.col("id_gps")).alias("id_gps"),
+        "fechahora_local",
+        *ROUTE,
+        "n_pc",
+        F.when(origin, F.col("_last")).otherwise(F.col("_first")).alias("estado_evento"),
+    )
+    return passage_events(events)
+
+
 def debounce_events(events: DataFrame) -> DataFrame:
     """Collapse consecutive events at one checkpoint of a route to one.
 
@@ -151,11 +247,16 @@ def debounce_events(events: DataFrame) -> DataFrame:
     )
 
 
-def checkpoint_dwell_times(states: DataFrame) -> DataFrame:
-    """Time spent inside each circle per visit, from first to last ping of the visit."""
+def checkpoint_dwell_times(hits: DataFrame) -> DataFrame:
+    """Time spent inside each circle per visit, from first to last ping of the visit.
+
+    Works on per-ping hits or on runs of identical pings (``n_copias``).
+    """
     w = Window.partitionBy(*TRACK, "n_pc").orderBy("id_gps")
-    visit_start = F.coalesce(F.col("id_gps") - F.lag("id_gps").over(w) != 1, F.lit(True))
-    visits = states.withColumn("_start", visit_start.cast("int")).withColumn(
+    copies = _copies(hits)
+    prev_end = F.lag(F.col("id_gps") + copies - 1).over(w)
+    visit_start = F.coalesce(F.col("id_gps") - prev_end != 1, F.lit(True))
+    visits = hits.withColumns({"_start": visit_start.cast("int"), "_k": copies}).withColumn(
         "_visit", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     return (
@@ -164,7 +265,7 @@ def checkpoint_dwell_times(states: DataFrame) -> DataFrame:
             F.min("id_gps").alias("primer_id_gps"),
             F.min("fechahora_local").alias("entrada"),
             F.max("fechahora_local").alias("salida"),
-            F.count(F.lit(1)).alias("pings"),
+            F.sum("_k").cast("long").alias("pings"),
         )
         .select(
             *TRACK,

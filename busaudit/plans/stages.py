@@ -69,20 +69,22 @@ class TripStage:
         gps = project_gps(self.tables.gps_pings).join(
             self.scope.select("dataset_name"), "dataset_name", "left_semi"
         )
-        return geofence.sequence_pings(gps)
+        return geofence.ping_runs(gps)
 
     @cached_property
     def hits(self) -> DataFrame:
+        """In-circle runs of identical pings (``n_copias`` pings each)."""
         hits = geofence.geofence_hits(self.pings, self.calendar, self.tables.checkpoints)
         return geofence.by_vehicle(hits)
 
     @cached_property
     def states(self) -> DataFrame:
+        """Visit state of every in-circle ping, one row per ping."""
         return geofence.fence_transitions(self.hits)
 
     @cached_property
     def events(self) -> DataFrame:
-        return geofence.debounce_events(geofence.passage_events(self.states))
+        return geofence.debounce_events(geofence.passage_runs(self.hits))
 
     @cached_property
     def segments(self) -> DataFrame:

@@ -221,3 +221,51 @@ def test_upsert_history_updates_and_inserts(spark):
     rows = {r.query_id: r for r in history.upsert_history(hist, outcomes).collect()}
     assert rows[1].query_type == "custom" and rows[1].status == "Success" and rows[1].dataset_db_table == "b1"
     assert rows[2].query_type == "indicadores_mensual"
+
+
+RUN_SCHEMA = "dataset_name string, id_vehiculo string, id_gps long, n_copias long, fechahora_local timestamp_ntz, id_pc int, id_servicio string, id_sentido int, n_pc int"
+
+
+def random_runs(seed):
+    """Made-up in-circle runs of repeated pings at three checkpoints of one route."""
+    import random
+
+    rng = random.Random(seed)
+    rows, gid = [], 1
+    for _ in range(60):
+        gid += rng.choice([0, 0, 1, 2, 5])
+        k = rng.choice([1, 1, 1, 2, 3, 7])
+        n = rng.choice([1, 2, 3])
+        rows.append(("B1", "V1", gid, k, T0 + timedelta(minutes=gid), 1, "A", 0, n))
+        gid += k
+    return rows
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_runs_give_the_same_states_and_events_as_single_pings(spark, seed):
+    runs = spark.createDataFrame(random_runs(seed), RUN_SCHEMA)
+    pings = geofence.expand_runs(runs)
+    assert pings.count() == sum(r[3] for r in random_runs(seed))
+    by_run = geofence.fence_transitions(runs).collect()
+    by_ping = geofence.fence_transitions(pings).collect()
+    assert sorted(map(tuple, by_run)) == sorted(map(tuple, by_ping))
+    events_by_run = geofence.passage_runs(runs).collect()
+    events_by_ping = geofence.passage_events(geofence.fence_transitions(pings)).collect()
+    assert sorted(map(tuple, events_by_run)) == sorted(map(tuple, events_by_ping))
+    dwell_by_run = geofence.checkpoint_dwell_times(runs).collect()
+    dwell_by_ping = geofence.checkpoint_dwell_times(pings).collect()
+    assert sorted(map(tuple, dwell_by_run)) == sorted(map(tuple, dwell_by_ping))
+
+
+def test_repeated_pings_take_consecutive_numbers(spark):
+    # Made-up feed: one ping repeated four times, a ping without position twice.
+    t = datetime(2025, 1, 6, 8, 0)
+    rows = [("B1", "V1", t, 1.0, 2.0)] * 4 + [("B1", "V1", t, 0.5, 2.0), ("B1", "V1", t, None, None), ("B1", "V1", t, None, None)]
+    rows += [("B1", "V1", t + timedelta(days=1), 1.0, 2.0)] * 2 + [("B1", "V2", t, 1.0, 2.0)]
+    gps = spark.createDataFrame(rows, "dataset_name string, id_vehiculo string, fechahora_local timestamp_ntz, lon double, lat double")
+    gps = gps.withColumn("fe_fecha", F.to_date("fechahora_local"))
+    got = sorted((r.id_vehiculo, r.id_gps, r.lon) for r in geofence.sequence_pings(gps).collect())
+    assert got == [
+        ("V1", 1, 0.5), ("V1", 2, 1.0), ("V1", 3, 1.0), ("V1", 4, 1.0), ("V1", 5, 1.0),
+        ("V1", 6, None), ("V1", 7, None), ("V1", 8, 1.0), ("V1", 9, 1.0), ("V2", 1, 1.0),
+    ]
