@@ -12,11 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _contract_values(gps_pings: DataFrame) -> DataFrame:
+    """Distinct (batch, contract value) pairs with the earliest ping of each.
+
+    A hash aggregation with a map-side partial step, so each task sends a
+    handful of rows whatever the size or skew of a batch; the string minimum
+    and distinct count are then taken over this small table, never over the
+    pings (a string minimum over the pings would sort every ping).
+    """
+    return gps_pings.groupBy("dataset_name", "servicio").agg(F.min("gps_fecha_hora_chile").alias("_first"))
+
+
 def batch_contract(gps_pings: DataFrame) -> DataFrame:
     """Contract of each batch: smallest non-null ``servicio``, and the distinct count."""
-    return gps_pings.groupBy("dataset_name").agg(
+    return _contract_values(gps_pings).groupBy("dataset_name").agg(
         F.min("servicio").alias("id_contrato"),
-        F.count_distinct("servicio").alias("n_contratos"),
+        F.count("servicio").alias("n_contratos"),
     )
 
 
@@ -47,10 +58,10 @@ def batch_scope(gps_pings: DataFrame, batch_manifest: DataFrame) -> DataFrame:
     This is the small driving table of every later step; it is joined, never
     collected, so any number of batches is processed in one job.
     """
-    first = F.to_date(F.min("gps_fecha_hora_chile"))
-    profile = gps_pings.groupBy("dataset_name").agg(
+    first = F.to_date(F.min("_first"))
+    profile = _contract_values(gps_pings).groupBy("dataset_name").agg(
         F.min("servicio").alias("id_contrato"),
-        F.count_distinct("servicio").alias("n_contratos"),
+        F.count("servicio").alias("n_contratos"),
         F.trunc(first, "month").alias("fe_ini"),
         F.last_day(first).alias("fe_fin"),
     )
