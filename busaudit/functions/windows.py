@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # never with pings; a few million narrow rows stay well within executor memory.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Attribute set on frames admitted by ``small_table``: their checked row count.
+ADMITTED_ROWS = "_admitted_rows"
+
 
 def top1(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the first row of each ``keys`` group under a total ``order``.
@@ -39,7 +42,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return saved
 
 
-def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, reliable: bool = False) -> DataFrame:
+def small_table(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, reliable: bool = False, within: DataFrame | None = None
+) -> DataFrame:
     """Materialise a plan-derived table and broadcast it if its row count allows.
 
     The count is taken on the materialised copy, so the size check costs one
@@ -47,8 +52,16 @@ def small_table(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, reliable: boo
     regular shuffle join. ``reliable`` checkpoints the table (for tables whose
     lineage reaches back to the pings); otherwise it is persisted, as its
     lineage is a few small dimension tables.
+
+    ``within`` names a table this function already admitted for broadcast of
+    which ``df`` is a filter, projection, distinct or grouping: such a table
+    has no more rows, so it is admitted on that bound without its own count.
     """
     saved = materialize(df) if reliable else df.persist(StorageLevel.MEMORY_AND_DISK)
-    if saved.count() <= max_rows:
-        return F.broadcast(saved)
-    return saved
+    bound = getattr(within, ADMITTED_ROWS, None) if within is not None else None
+    rows = bound if bound is not None else saved.count()
+    if rows > max_rows:
+        return saved
+    admitted = F.broadcast(saved)
+    setattr(admitted, ADMITTED_ROWS, rows)
+    return admitted

@@ -111,6 +111,11 @@ def route_terminals(calendar: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return sets.join(ordinals, ["id_contrato", "id_pc"]).select("dataset_name", *ROUTE, "max_pc")
 
 
+def terminals_of(ordinals: DataFrame) -> DataFrame:
+    """``route_terminals`` from the output of ``route_ordinals``: its highest ordinal per route."""
+    return ordinals.groupBy("dataset_name", *ROUTE).agg(F.max("n_pc").alias("max_pc"))
+
+
 def route_ordinals(calendar: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Distinct ordinals of each batch's routes over the period."""
     sets = calendar.where(F.col("id_pc").isNotNull()).select("dataset_name", "id_contrato", "id_pc").distinct()

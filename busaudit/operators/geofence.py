@@ -134,7 +134,7 @@ def geofence_hits(pings: DataFrame, calendar: DataFrame, checkpoints: DataFrame)
     days, not with pings, and are broadcast after a row-count check. Runs of
     identical pings (``n_copias``) are tested once and keep their size.
     """
-    sets = small_table(checkpoint_sets_in_force(calendar))
+    sets = small_table(checkpoint_sets_in_force(calendar), within=calendar)
     cells = small_table(fence_cells(calendar, checkpoints))
     located = pings.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()).withColumns(
         {"cx": cell_of(F.col("lon")), "cy": cell_of(F.col("lat"))}

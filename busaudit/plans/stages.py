@@ -46,7 +46,8 @@ class TripStage:
         t = self.tables
         if not self.validate:
             return self.all_batches.where(F.col("id_contrato").isNotNull() & F.col("fe_ini").isNotNull())
-        return small_table(batches.valid_batches(self.all_batches, t.base_plans, t.checkpoints))
+        # One row per batch at most: a filter of ``all_batches``.
+        return small_table(batches.valid_batches(self.all_batches, t.base_plans, t.checkpoints), within=self.all_batches)
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -54,7 +55,7 @@ class TripStage:
 
     @cached_property
     def terminals(self) -> DataFrame:
-        return small_table(calendars.route_terminals(self.calendar, self.tables.checkpoints))
+        return small_table(calendars.terminals_of(self.ordinals), within=self.ordinals)
 
     @cached_property
     def ordinals(self) -> DataFrame:
