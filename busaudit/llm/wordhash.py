@@ -130,6 +130,38 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[first]), first
 
 
+class Tally:
+    """Counts of 64-bit keys, kept sorted and small while they grow."""
+
+    def __init__(self, limit: int = 1 << 21):
+        self.limit = limit
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = 0
+
+    def add(self, keys: np.ndarray) -> bool:
+        """Count some keys; true when ``take`` should be called for room."""
+        found, counts = np.unique(keys, return_counts=True)
+        self.parts.append((found, counts))
+        self.size += len(found)
+        if self.size > self.limit:
+            self.parts = [self._merged()]
+            self.size = len(self.parts[0][0])
+        return self.size > self.limit // 2 and len(self.parts) == 1
+
+    def _merged(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = (np.concatenate(p) for p in zip(*self.parts))
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+        return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys counted since the last call, with their counts."""
+        merged = self._merged() if self.parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+        self.parts, self.size = [], 0
+        return merged
+
+
 def text_of(words_at: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The index of the text that each word index belongs to."""
     return np.searchsorted(offsets, words_at, "right") - 1
