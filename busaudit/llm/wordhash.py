@@ -36,6 +36,11 @@ LETTER_OR_DIGIT = (
 _LOWER = np.where((_codes >= 0x41) & (_codes <= 0x5A), _codes + 32, _codes).astype(np.uint8)
 
 
+def lower(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z in lower case."""
+    return _LOWER[data]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that sums of them stay distinct."""
     values = (values ^ (values >> np.uint64(32))) * _MULTIPLIER
