@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the cluster's checkpoint folder.
+def checkpoint_folder(df: DataFrame) -> str:
+    """The folder that the session names for checkpoints.
 
     A folder of this machine is used only where the session names none, which
     suits a session whose executors all run here.
@@ -17,4 +18,17 @@ def stored(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Compute a frame once and keep it in the checkpoint folder."""
+    checkpoint_folder(df)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write a frame as Parquet to a new folder in the checkpoint folder and read it."""
+    path = f"{checkpoint_folder(df)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

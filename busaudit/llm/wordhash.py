@@ -56,6 +56,22 @@ def _power(which: str, base: np.uint64, size: int) -> np.ndarray:
     return _powers[which][:size]
 
 
+def running_hash(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``span_hash`` gives the hash of any span of the bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    values = data.astype(np.uint64)
+    values += np.uint64(1)
+    values *= _power("up", _BASE, len(data))
+    np.cumsum(values, out=sums[1:])
+    return sums
+
+
+def span_hash(sums: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """Hashes of spans of bytes, wherever the bytes stand."""
+    hashes = (sums[starts + lengths] - sums[starts]) * _power("down", _INVERSE, len(sums))[starts]
+    return mix(hashes + np.asarray(lengths).astype(np.uint64))
+
+
 @dataclass
 class Texts:
     """Some consecutive texts as one byte array with ``len + 1`` offsets."""
@@ -108,13 +124,8 @@ def split_words(texts: Texts, kind: np.ndarray, lower: bool = True) -> Words:
     closes[:-1] &= ~inside[1:]
     closes[bounds[1:] - 1] = inside[bounds[1:] - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    sums = np.zeros(size + 1, np.uint64)
-    values = (_LOWER[data] if lower else data).astype(np.uint64)
-    values += np.uint64(1)
-    values *= _power("up", _BASE, size)
-    np.cumsum(values, out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power("down", _INVERSE, size)[starts]
-    hashes = mix(hashes + (ends - starts).astype(np.uint64))
+    sums = running_hash(_LOWER[data] if lower else data)
+    hashes = span_hash(sums, starts, ends - starts)
     return Words(starts, ends, hashes, np.searchsorted(starts, texts.offsets))
 
 
