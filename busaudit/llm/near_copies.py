@@ -34,6 +34,8 @@ NODE_ENTRIES = 16
 #: the order of shingles: any order finds the same links.
 ORDER_SAMPLE = 16
 ORDERED_SHINGLES = 500_000
+#: Most ids that are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 2_000_000
 #: Sets of one meeting place that a task compares with as many others.
 BLOCK_SETS = 4_096
 
@@ -75,61 +77,72 @@ def _frequent_shingles(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], found["n"].to_numpy(np.int64)[order]
 
 
-def _describe(order):
-    """Size, identity, first shingles and coordinates of each text's set."""
+def _identity(shingles: np.ndarray) -> int:
+    """A hash that equal sets share; 0 for the empty set."""
+    if not len(shingles):
+        return 0
+    total = np.array([wordhash.mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])
+    return int((wordhash.mix(total) ^ np.bitwise_xor.reduce(shingles)).view(np.int64)[0])
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, identity and coordinates of each text's set."""
+    for batch in batches:
+        at = 0
+        for chunk in wordhash.chunks(batch.column(1)):
+            rows = []
+            for shingles in _sets(chunk):
+                points = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS)
+                rows.append((len(shingles), _identity(shingles), points.astype("<u4").tobytes()))
+            sizes, identities, points = zip(*rows)
+            yield pa.record_batch(
+                [
+                    batch.column(0).slice(at, len(chunk)),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(identities, pa.int64()),
+                    pa.array(points, pa.binary()),
+                ],
+                ["id", "size", "set", "point"],
+            )
+            at += len(chunk)
+
+
+def _first_shingles(order):
+    """The shingles of each set of which similar sets must share one."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = order.value
         may = np.zeros(1 << 20, bool)
         may[(known & np.uint64(0xFFFFF)).astype(np.int64)] = True
         for batch in batches:
-            at = 0
-            for chunk in wordhash.chunks(batch.column(1)):
-                rows = []
+            for chunk in wordhash.chunks(batch.column(0)):
+                sets, keys = [], []
                 for shingles in _sets(chunk):
                     size = len(shingles)
                     length = size - (size * SIMILAR_PERCENT + 99) // 100 + 1 if size else 0
-                    first = shingles[:length]
+                    chosen = shingles[:length]
                     frequent = np.flatnonzero(may[(shingles & np.uint64(0xFFFFF)).astype(np.int64)])
                     if len(frequent):
                         place = np.minimum(np.searchsorted(known, shingles[frequent]), len(known) - 1)
                         rank = np.zeros(size, np.int64)
                         rank[frequent] = np.where(known[place] == shingles[frequent], counts[place], 0)
-                        first = shingles[np.argsort(rank, kind="stable")[:length]]
-                    points = np.bincount((shingles >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS)
-                    rows.append(
-                        (
-                            size,
-                            int(np.bitwise_xor.reduce(shingles).view(np.int64)) if size else 0,
-                            int(wordhash.mix(shingles).sum(dtype=np.uint64).view(np.int64)) if size else 0,
-                            first.view(np.int64),
-                            points.astype("<u4").tobytes(),
-                        )
-                    )
-                size, one, two, first, points = zip(*rows)
+                        chosen = shingles[np.argsort(rank, kind="stable")[:length]]
+                    sets.append(np.full(length, _identity(shingles)))
+                    keys.append(chosen)
                 yield pa.record_batch(
-                    [
-                        batch.column(0).slice(at, len(chunk)),
-                        pa.array(size, pa.int64()),
-                        pa.array(one, pa.int64()),
-                        pa.array(two, pa.int64()),
-                        pa.array(first, pa.list_(pa.int64())),
-                        pa.array(points, pa.binary()),
-                    ],
-                    ["id", "size", "hash_a", "hash_b", "first", "point"],
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(sets).astype(np.int64))],
+                    ["key", "set"],
                 )
-                at += len(chunk)
 
-    return describe
+    return first
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        at = 0
-        for chunk in wordhash.chunks(batch.column(1)):
-            sets = pa.array([s.tobytes() for s in _sets(chunk)], pa.binary())
-            yield pa.record_batch([batch.column(0).slice(at, len(chunk)), sets], ["id", "shingles"])
-            at += len(chunk)
+        for chunk in wordhash.chunks(batch.column(0)):
+            sets = list(_sets(chunk))
+            names = pa.array([_identity(s) for s in sets], pa.int64())
+            yield pa.record_batch([names, pa.array([s.tobytes() for s in sets], pa.binary())], ["set", "shingles"])
 
 
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -142,11 +155,30 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(answers, pa.bool_())
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
+def _may_be_similar(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Whether the summed smaller coordinates of two points are enough."""
+    if not len(left):
+        return pa.array([], pa.bool_())
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for x in (left, right))
+    enough = SIMILAR_PERCENT * (a.sum(1) + b.sum(1))
+    return pa.array((100 + SIMILAR_PERCENT) * np.minimum(a, b).sum(1) >= enough)
+
+
+def _linked(pairs: DataFrame, rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough.
+
+    Sets are made anew, from one text for each set that a pair names.
+    """
+    pairs = stored(pairs)
+    named = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    wanted = stored(leaders.join(named, "set", "left_semi").select("id"))
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    texts = rows.join(wanted, "id", "left_semi").select("text")
+    sets = stored(texts.mapInArrow(_whole_sets, "set long, shingles binary").dropDuplicates(["set"]))
     similar = F.arrow_udf(_similar, "boolean")
     with_a = pairs.join(sets.toDF("a", "set_a"), "a")
-    return with_a.join(sets.toDF("b", "set_b"), "b").where(similar("set_a", "set_b")).select("a", "b")
+    return stored(with_a.join(sets.toDF("b", "set_b"), "b").where(similar("set_a", "set_b")).select("a", "b"))
 
 
 class CountTree:
@@ -190,7 +222,7 @@ def _pairs_of_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     held: list[pa.RecordBatch] = []
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
-        ids, groups, sides = (rows.column(c).to_numpy() for c in ("id", "component", "side"))
+        ids, groups, sides = (rows.column(c).to_numpy() for c in ("set", "component", "side"))
         points = np.frombuffer(b"".join(rows.column("point").to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int32)
         # Two blocks of one place are compared with each other only.
         left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
@@ -220,8 +252,8 @@ def _same_place(one: pa.RecordBatch, two: pa.RecordBatch) -> bool:
 
 def _pairs_between_groups(meetings: DataFrame, points: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets that meet, lie in different groups and pass the R-tree."""
-    labelled = meetings.join(groups.toDF("id", "component"), "id", "left").select(
-        "key", "id", F.coalesce("component", "id").alias("component")
+    labelled = meetings.join(groups.toDF("set", "component"), "set", "left").select(
+        "key", "set", F.coalesce("component", "set").alias("component")
     )
     mixed = (
         labelled.groupBy("key")
@@ -229,15 +261,15 @@ def _pairs_between_groups(meetings: DataFrame, points: DataFrame, groups: DataFr
         .where("low != high")
         .select("key", F.ceil(F.col("members") / BLOCK_SETS).cast("int").alias("blocks"))
     )
-    rows = labelled.join(mixed, "key").join(points, "id")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    rows = labelled.join(mixed, "key").join(points, "set")
+    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     spread = rows.withColumn("own", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     placed = spread.select(
         "key",
         F.least("own", "with").alias("left"),
         F.greatest("own", "with").alias("right"),
         F.signum(F.col("own") - F.col("with")).cast("int").alias("side"),
-        "id",
+        "set",
         "component",
         "point",
     )
@@ -255,30 +287,24 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     order = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(rows))
-    described = stored(
-        rows.mapInArrow(
-            _describe(order), "id long, size long, hash_a long, hash_b long, first array<long>, point binary"
-        )
-    )
-    same = ["size", "hash_a", "hash_b"]
-    leaders = described.where("size > 0").groupBy(same).agg(F.min("id").alias("leader"))
-    distinct = described.join(leaders.select(F.col("leader").alias("id")), "id", "left_semi").where("size > 0")
-    keys = distinct.select("id", F.explode("first").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1").drop("n")
-    meetings = stored(keys.join(shared, "key").distinct())
-    involved = meetings.select("id").distinct()
-    sets = stored(rows.join(involved, "id", "left_semi").mapInArrow(_whole_sets, "id long, shingles binary").dropDuplicates(["id"]))
-    often = meetings.where("id != hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
-    nearest = often.groupBy("id").agg(F.max_by("hub", F.struct("n", -F.col("hub"))).alias("hub"))
-    links = stored(_linked(nearest.toDF("a", "b"), sets))
-    points = distinct.select("id", "point")
-    between = _pairs_between_groups(meetings, points, connected_components(links))
-    groups = connected_components(links.union(_linked(between, sets)))
-    led = described.join(leaders, same, "left").select("id", "size", F.coalesce("leader", "id").alias("leader"))
-    return led.join(groups.toDF("leader", "component"), "leader", "left").select(
-        F.col("id").alias("doc_id"),
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component", "leader").alias("component_id"),
+    described = stored(rows.mapInArrow(_describe, "id long, size long, set long, point binary"))
+    sets = described.where("size > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("point").alias("point"))
+    leaders, points = sets.select("set", "id"), sets.select("set", "point")
+    keys = rows.select("text").mapInArrow(_first_shingles(order), "key long, set long")
+    shared = keys.groupBy("key").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub < last")
+    meetings = stored(keys.join(shared.drop("last"), "key").distinct())
+    often = meetings.where("set != hub").groupBy("set", "hub").agg(F.count("*").alias("n"))
+    nearest = often.groupBy("set").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
+    near = nearest.join(points, "set").join(points.toDF("hub", "hub_point"), "hub")
+    near = near.where(F.arrow_udf(_may_be_similar, "boolean")("point", "hub_point"))
+    links = _linked(near.select(F.col("set").alias("a"), F.col("hub").alias("b")), rows, leaders)
+    between = _pairs_between_groups(meetings.select("key", "set"), points, connected_components(links))
+    groups = connected_components(links.union(_linked(between, rows, leaders)))
+    labelled = described.select("id", "size", "set").join(groups.toDF("set", "component"), "set", "left")
+    labelled = labelled.select("id", "size", F.when(F.col("size") > 0, F.coalesce("component", "set")).alias("component"))
+    first = labelled.groupBy("component").agg(F.min("id").alias("first")).where("component is not null")
+    return labelled.join(first, "component", "left").select(
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("first", "id").alias("component_id")
     )
 
 
