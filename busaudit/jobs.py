@@ -303,7 +303,7 @@ def vehicle_month_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def unrostered_vehicle_trips_job(spark: SparkSession, root: str) -> DataFrame:
     s = _indicators(spark, root)
-    return reports.unrostered_vehicle_trips(s.matches, s.batch_trips, s.fleet)
+    return reports.unrostered_vehicle_trips(s.matches, s.trips, s.fleet)
 
 
 def checkpoint_miss_rates_job(spark: SparkSession, root: str) -> DataFrame:
@@ -345,15 +345,15 @@ def _legacy_stage(spark: SparkSession, root: str):
 
 
 def legacy_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _legacy_stage(spark, root)
+    s = trip_stage(_tables(spark, root), rules=LEGACY, validate=False)
     return legacy.legacy_trips(s.candidates, s.limits).select(*TRIP_COLUMNS)
 
 
 def _legacy_ledger(spark: SparkSession, root: str) -> DataFrame:
     s = _legacy_stage(spark, root)
     kept = materialize(legacy.legacy_trips(s.candidates, s.limits).select(*TRIP_COLUMNS))
-    scored = IndicatorStage(s.tables, kept, s.scope, LEGACY)
-    return legacy.legacy_ledger(scored.slots, scored.batch_trips, scored.fleet, scored.scored_scope)
+    scored = IndicatorStage(s.tables, kept, s.all_batches, LEGACY)
+    return legacy.legacy_ledger(scored.slots, kept, scored.fleet, scored.scope)
 
 
 def legacy_ledger_job(spark: SparkSession, root: str) -> DataFrame:
@@ -367,7 +367,7 @@ def legacy_report_job(spark: SparkSession, root: str) -> DataFrame:
 def legacy_vs_production_diff_job(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     production = trip_stage(t).trips
-    old = trip_stage(t, rules=LEGACY)
+    old = trip_stage(t, rules=LEGACY, validate=False)
     return reports.rule_set_diff(production, legacy.legacy_trips(old.candidates, old.limits))
 
 

@@ -154,16 +154,12 @@ def by_vehicle(df: DataFrame) -> DataFrame:
 
 def _state(gid: Column, prev: Column, nxt: Column) -> Column:
     """Visit state of one in-circle ping from the numbers of its neighbouring hits."""
-    gap_after = gid + 1 < nxt
-    gap_before = gid - 1 > prev
+    enters = prev.isNull() | (prev < gid - 1)
+    leaves = nxt.isNull() | (nxt > gid + 1)
+    # A circle with a single hit counts as entered and never left.
+    only = prev.isNull() & nxt.isNull()
     return (
-        F.when(prev.isNull(), F.when(gap_after, 11).otherwise(1))
-        .when(nxt.isNull(), F.when(gap_before, 11).otherwise(-1))
-        .when(gap_after & gap_before, 11)
-        .when(gap_after, -1)
-        .when(gap_before, 1)
-        .otherwise(0)
-        .cast("int")
+        F.when(enters & leaves & ~only, 11).when(enters, 1).when(leaves, -1).otherwise(0).cast("int")
     )
 
 

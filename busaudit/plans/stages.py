@@ -124,7 +124,10 @@ class TripStage:
     def rejected(self) -> DataFrame:
         orphan = self.candidates.select("dataset_name", "id_vehiculo", "id_expedicion", F.col("basura").alias("_orphan"))
         flagged = self.flagged.join(orphan, ["dataset_name", "id_vehiculo", "id_expedicion"])
-        lost = trips.rejection_reason(flagged, self.limits, self.trips, self.rules)
+        # Trips of batches that fail the contract checks are never stored.
+        valid = batches.valid_batches(self.all_batches, self.tables.base_plans, self.tables.checkpoints)
+        stored = self.trips.join(valid.select("dataset_name"), "dataset_name", "left_semi")
+        lost = trips.rejection_reason(flagged, self.limits, stored, self.rules)
         return lost.select(*TRIP_COLUMNS, "basura", "motivo")
 
     @cached_property
@@ -134,21 +137,21 @@ class TripStage:
 
 @dataclass
 class IndicatorStage:
-    """Stage two: timetable matching and scoring of stored trips, per batch."""
+    """Stage two: timetable matching and scoring of stored trips, per batch.
+
+    Departures come from every batch in ``scope``, so those of a batch in which
+    no trip was found are missed departures. Only the scored indicators are
+    limited to batches whose trip stage gave trips.
+    """
 
     tables: Tables
     trips: DataFrame
     scope: DataFrame
     rules: Rules = PRODUCTION
 
-    @cached_property
-    def scored_scope(self) -> DataFrame:
-        """Batches whose trip stage produced at least one trip."""
-        return self.scope.join(self.trips.select("dataset_name").distinct(), "dataset_name", "left_semi")
-
     @cached_property
     def calendar(self) -> DataFrame:
-        return calendars.plan_calendar(self.tables, self.scored_scope)
+        return calendars.plan_calendar(self.tables, self.scope)
 
     @cached_property
     def slots(self) -> DataFrame:
@@ -162,13 +165,9 @@ class IndicatorStage:
     def profile(self) -> DataFrame:
         return calendars.service_day_profile(self.slots)
 
-    @cached_property
-    def batch_trips(self) -> DataFrame:
-        return self.trips.join(self.scored_scope.select("dataset_name"), "dataset_name", "left_semi")
-
     @cached_property
     def pairs(self) -> DataFrame:
-        return matching.match_candidates(self.slots, self.batch_trips, self.rules)
+        return matching.match_candidates(self.slots, self.trips, self.rules)
 
     @cached_property
     def matches(self) -> DataFrame:
@@ -176,17 +175,18 @@ class IndicatorStage:
 
     @cached_property
     def extras(self) -> DataFrame:
-        return matching.unmatched_trips(self.batch_trips, self.matches, self.profile, self.rules)
+        return matching.unmatched_trips(self.trips, self.matches, self.profile, self.rules)
 
     @cached_property
     def ledger(self) -> DataFrame:
         return scoring.kpi_ledger(
-            self.slots, self.matches, self.extras, self.batch_trips, self.fleet, self.scored_scope, self.rules
+            self.slots, self.matches, self.extras, self.trips, self.fleet, self.scope, self.rules
         )
 
     @cached_property
     def indicators(self) -> DataFrame:
-        return scoring.score_indicators(self.ledger)
+        with_trips = self.trips.select("dataset_name").distinct()
+        return scoring.score_indicators(self.ledger.join(with_trips, "dataset_name", "left_semi"))
 
 
 def trip_stage(
@@ -196,4 +196,4 @@ def trip_stage(
 
 
 def indicator_stage(stage: TripStage) -> IndicatorStage:
-    return IndicatorStage(stage.tables, stage.trips, stage.scope, stage.rules)
+    return IndicatorStage(stage.tables, stage.trips, stage.all_batches, stage.rules)

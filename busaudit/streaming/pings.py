@@ -18,7 +18,7 @@ folder, so a micro-batch replayed after a failure replaces its earlier output.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -74,6 +74,11 @@ def start_geofence_hits(pings: DataFrame, tables: Tables, out: str, checkpoint:
 
 # --- feed health ---------------------------------------------------------------------------
 
+def _hour_of(time: str) -> Column:
+    """The full hour of a wall-clock time, whatever the session's time zone."""
+    return F.expr(f"{time} - make_dt_interval(0, 0, minute({time}), second({time}))")
+
+
 def _row_hash() -> F.Column:
     """64-bit hash of a whole ping row, with nulls distinguished from values."""
     parts = [F.coalesce(F.col(f.name).cast("string"), F.lit("\u0000")) for f in GPS_PINGS.fields]
@@ -90,7 +95,7 @@ def feed_health_updates(pings: DataFrame) -> DataFrame:
         pings.groupBy(
             "dataset_name",
             F.col("ppu").alias("id_vehiculo"),
-            F.date_trunc("hour", F.col("gps_fecha_hora_chile")).cast("timestamp_ntz").alias("hora"),
+            _hour_of("gps_fecha_hora_chile").alias("hora"),
         )
         .agg(
             F.count(F.lit(1)).alias("pings"),

@@ -106,7 +106,7 @@ def test_legacy_extra_trips(spark):
     s = trip_stage(day_tables(spark), rules=LEGACY)
     kept = materialize(legacy.legacy_trips(s.candidates, s.limits))
     scored = IndicatorStage(s.tables, kept, s.scope, LEGACY)
-    report = legacy.legacy_report(legacy.legacy_ledger(scored.slots, scored.batch_trips, scored.fleet, scored.scored_scope))
+    report = legacy.legacy_report(legacy.legacy_ledger(scored.slots, kept, scored.fleet, scored.scope))
     rows = {r.hh_inicio: r for r in report.collect() if r.hh_control is None}
     last = rows["14:00:00"]
     assert last.kpi_ve == 1.0 and last.kpi_ith is None
