@@ -291,8 +291,12 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     sets = described.where("size > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("point").alias("point"))
     leaders, points = sets.select("set", "id"), sets.select("set", "point")
     keys = rows.select("text").mapInArrow(_first_shingles(order), "key long, set long")
-    shared = keys.groupBy("key").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub < last")
-    meetings = stored(keys.join(shared.drop("last"), "key").distinct())
+    shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("n"))
+    meetings = stored(keys.join(shared.where("low < high").select("key", "n"), "key").distinct())
+    # The set that meets most others is the likeliest original of their copies.
+    central = meetings.groupBy("set").agg(F.sum("n").alias("weight"))
+    hubs = meetings.join(central, "set").groupBy("key").agg(F.max_by("set", F.struct("weight", "set")).alias("hub"))
+    meetings = meetings.join(hubs, "key").select("key", "set", "hub")
     often = meetings.where("set != hub").groupBy("set", "hub").agg(F.count("*").alias("n"))
     nearest = often.groupBy("set").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
     near = nearest.join(points, "set").join(points.toDF("hub", "hub_point"), "hub")
