@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busaudit.llm import wordhash
-from busaudit.llm.storage import stored
+from busaudit.llm.storage import written
 
 REPEAT_BYTES = 200
 GRAM_BYTES = 64
@@ -180,17 +180,17 @@ def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """Spans (id, first, last) that repeated strings cover; they may overlap."""
-    anchors = stored(rows.mapInArrow(_anchor_rows, "id long, first int, place int, last int, gram long, around long"))
+    anchors = written(rows.mapInArrow(_anchor_rows, "id long, first int, place int, last int, gram long, around long"))
     occurrence = F.struct("id", "first", "place", "last")
     kinds = anchors.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(occurrence).alias("at"))
-    kinds = stored(kinds.join(kinds.groupBy("gram").agg(F.sum("n").alias("all"), F.count("*").alias("kinds")).where("all > 1"), "gram"))
+    kinds = written(kinds.join(kinds.groupBy("gram").agg(F.sum("n").alias("all"), F.count("*").alias("kinds")).where("all > 1"), "gram"))
     whole = anchors.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"]).where(
         F.col("last") - F.col("first") >= REPEAT_BYTES
     )
     wanted = kinds.where("kinds > 1").select("gram", "at.*", (F.col("kinds") > TOGETHER).alias("many"))
     by_text = wanted.groupBy("id").agg(F.collect_list(F.struct("first", "place", "last", "gram", "many")).alias("wanted"))
     texts = rows.dropDuplicates(["id"]).join(by_text, "id").select("id", "text", "wanted")
-    cut = stored(texts.mapInArrow(_cut_surroundings, "id long, first int, place int, gram long, many boolean, bytes binary"))
+    cut = written(texts.mapInArrow(_cut_surroundings, "id long, first int, place int, gram long, many boolean, bytes binary"))
     few = cut.where("not many").repartition("gram").sortWithinPartitions("gram")
     edges = few.mapInArrow(_compare_together, "id long, first int, last int")
     single = cut.where("many").mapInArrow(_single_strings, "id long, first int, key long")
