@@ -38,6 +38,8 @@ ORDERED_SHINGLES = 500_000
 BROADCAST_IDS = 2_000_000
 #: Sets of one meeting place that a task compares with as many others.
 BLOCK_SETS = 4_096
+#: Tasks over which the sets of one group are spread to learn its smallest id.
+LOOKUP_PARTS = 32
 
 
 def _sets(texts: wordhash.Texts) -> Iterator[np.ndarray]:
@@ -304,10 +306,14 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     links = _linked(near.select(F.col("set").alias("a"), F.col("hub").alias("b")), rows, leaders)
     between = _pairs_between_groups(meetings.select("key", "set"), points, connected_components(links))
     groups = connected_components(links.union(_linked(between, rows, leaders)))
-    labelled = described.select("id", "size", "set").join(groups.toDF("set", "component"), "set", "left")
-    labelled = labelled.select("id", "size", F.when(F.col("size") > 0, F.coalesce("component", "set")).alias("component"))
-    first = labelled.groupBy("component").agg(F.min("id").alias("first")).where("component is not null")
-    return labelled.join(first, "component", "left").select(
+    linked = groups.toDF("set", "component").join(leaders, "set")
+    # A group of very many sets is looked up in several tasks.
+    part = F.pmod(F.xxhash64("set"), F.lit(LOOKUP_PARTS)).cast("int")
+    smallest = linked.groupBy("component").agg(F.min("id").alias("first"))
+    smallest = smallest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_PARTS - 1))))
+    named = linked.withColumn("part", part).join(smallest, ["component", "part"]).select("set", "first")
+    first = leaders.join(named, "set", "left").select("set", F.coalesce("first", "id").alias("first"))
+    return described.join(first, "set", "left").select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("first", "id").alias("component_id")
     )
 
