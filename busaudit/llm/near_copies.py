@@ -306,7 +306,10 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     links = _linked(near.select(F.col("set").alias("a"), F.col("hub").alias("b")), rows, leaders)
     between = _pairs_between_groups(meetings.select("key", "set"), points, connected_components(links))
     groups = connected_components(links.union(_linked(between, rows, leaders)))
-    linked = groups.toDF("set", "component").join(leaders, "set")
+    members = groups.toDF("set", "component")
+    # A component is named by one of its sets, which has no row of its own.
+    members = members.union(members.select("component", "component").distinct())
+    linked = members.join(leaders, "set")
     # A group of very many sets is looked up in several tasks.
     part = F.pmod(F.xxhash64("set"), F.lit(LOOKUP_PARTS)).cast("int")
     smallest = linked.groupBy("component").agg(F.min("id").alias("first"))
