@@ -162,7 +162,8 @@ def _maintain_trips(tables: Tables, out: str):
         scope_now = small_table(batches.batch_scope(batch_pings, tables.batch_manifest), reliable=True)
         changed = scope_now
         if _exists(spark, f"{out}/scope"):
-            previous = spark.read.parquet(f"{out}/scope")
+            # A replayed micro-batch must not compare with what its first attempt wrote.
+            previous = spark.read.parquet(f"{out}/scope").where(F.col("epoch") < epoch)
             latest = previous.withColumn(
                 "_r", F.row_number().over(Window.partitionBy("dataset_name").orderBy(F.col("epoch").desc()))
             ).where("_r = 1").drop("_r", "epoch")

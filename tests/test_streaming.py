@@ -54,6 +54,21 @@ def test_trip_maintenance_matches_batch_trips_after_restart(spark, feed):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_replayed_delivery_gives_the_same_trips(spark, data_dir):
+    tables = Tables.load(spark, f"{data_dir}/sf0.001")
+    out = tempfile.mkdtemp(prefix="replay-")
+    process = stream._maintain_trips(tables, out)
+    process(tables.gps_pings, 0)
+    busiest = stream.current_trips(spark, out).groupBy("dataset_name").count().orderBy(F.desc("count")).first()[0]
+    # Made up for the test: a ping of an earlier month moves the batch's period.
+    early = F.col("gps_fecha_hora_chile") - F.expr("INTERVAL 70 DAYS")
+    late = tables.gps_pings.where(F.col("dataset_name") == busiest).limit(1).withColumn("gps_fecha_hora_chile", early)
+    process(late, 1)
+    once = sorted(map(str, stream.current_trips(spark, out).collect()))
+    process(late, 1)
+    assert sorted(map(str, stream.current_trips(spark, out).collect())) == once
+
+
 def test_feed_health_matches_batch_counts(spark, feed):
     tables, staging, _ = feed
     inbox = tempfile.mkdtemp(prefix="inbox-health-")
