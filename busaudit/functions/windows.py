@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Largest row count of a plan-derived table that is shipped to every executor
@@ -25,18 +27,28 @@ def top1(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder that the session names for checkpoints.
+
+    A folder of this machine is used only where the session names none, which
+    suits a session whose executors all run here.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="busaudit-"))
+    return context.getCheckpointDir()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of an intermediate result that several steps reuse.
 
-    Uses a reliable checkpoint in the cluster's shared checkpoint folder when
-    the session names one, so a lost executor does not force recomputation
-    from the raw pings; otherwise keeps a spillable persisted copy. The frame
-    is persisted while the checkpoint is written so it is computed once.
+    Uses a reliable checkpoint, so a lost executor does not force recomputation
+    from the raw pings. The frame is persisted while the checkpoint is written
+    so it is computed once.
     """
-    spark = df.sparkSession
+    checkpoint_folder(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not spark.sparkContext.getCheckpointDir():
-        return cached
     saved = cached.checkpoint(eager=True)
     cached.unpersist()
     return saved

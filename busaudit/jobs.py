@@ -1,8 +1,9 @@
 """Ready-to-run jobs: each takes a Spark session and the folder holding the
 input tables and returns the result DataFrame, ready to write or inspect.
 
-Every job processes all batches in the folder in one Spark job; none of them
-collects data to the driver.
+Every job processes all batches in the folder together. Jobs that store their
+results take an output folder and use a new one in the checkpoint folder if none
+is named; only short lists of batch names reach the driver.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busaudit.functions.windows import materialize
+from busaudit.functions.windows import checkpoint_folder, materialize
 from busaudit.operators import batches, calendars, geofence, history, legacy, matching, reports, scoring, trips
 from busaudit.plans import refresh
 from busaudit.plans.stages import IndicatorStage, indicator_stage, trip_stage
 from busaudit.sources import sinks
 from busaudit.streaming import pings as stream
 from busaudit.rules import LEGACY
-from busaudit.schemas import INDICATOR_COLUMNS, PASSAGE_COLUMNS, TRIP_COLUMNS
+from busaudit.schemas import PASSAGE_COLUMNS, TRIP_COLUMNS, TRIPS
 from busaudit.sources.tables import Tables, read_gps
 
 
@@ -214,12 +215,28 @@ def rejected_trips_job(spark: SparkSession, root: str) -> DataFrame:
     return _all_batch_stage(spark, root).rejected
 
 
-def build_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_stage(spark, root).trips.select(*TRIP_COLUMNS)
+def build_trips_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store trips and passages of every valid batch in ``out``; returns the stored trips."""
+    paths = _outputs(spark, out)
+    refresh.store_trip_stage(_stored_stage(spark, root), paths)
+    return sinks.read_batches(spark, paths.trips, TRIPS)
 
 
-def build_passages_job(spark: SparkSession, root: str) -> DataFrame:
-    return _stored_stage(spark, root).passages.select(*PASSAGE_COLUMNS)
+def build_passages_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the passages of every valid batch in ``out`` and return them."""
+    paths = _outputs(spark, out)
+    stage = _stored_stage(spark, root)
+    rows = stage.passages.select(*PASSAGE_COLUMNS)
+    sinks.write_passages(rows, paths.passages, stage.scope.select("dataset_name"))
+    return sinks.read_batches(spark, paths.passages, rows.schema)
+
+
+def read_trips_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the trips of every valid batch and read back those of each batch's month."""
+    paths = _outputs(spark, out)
+    stage = _stored_stage(spark, root)
+    sinks.write_trips(stage.trips.select(*TRIP_COLUMNS), paths.trips, stage.scope.select("dataset_name"))
+    return sinks.read_trips(spark, paths.trips, stage.scope)
 
 
 # --- matching and indicators --------------------------------------------------------------
@@ -261,8 +278,9 @@ def kpi_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     return _indicators(spark, root).ledger.select(*scoring.LEDGER_COLUMNS)
 
 
-def build_indicators_job(spark: SparkSession, root: str) -> DataFrame:
-    return _indicators(spark, root).indicators.select(*INDICATOR_COLUMNS)
+def build_indicators_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the indicators of every valid batch in ``out`` and return them."""
+    return refresh.store_indicator_stage(_stored_stage(spark, root), _outputs(spark, out))
 
 
 def vehicle_weighted_scores_job(spark: SparkSession, root: str) -> DataFrame:
@@ -272,8 +290,17 @@ def vehicle_weighted_scores_job(spark: SparkSession, root: str) -> DataFrame:
 # --- derived reports -------------------------------------------------------------------------
 
 
-def monthly_compliance_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_compliance_report(_indicators(spark, root).indicators)
+def monthly_compliance_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the monthly report of every batch in ``out`` and return it."""
+    paths = _outputs(spark, out)
+    stage = _stored_stage(spark, root)
+    refresh.store_reports(stage, paths)
+    return refresh.stored_reports(stage.tables, paths)
+
+
+def report_backfill_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the monthly report of every uploaded batch; returns one outcome per batch."""
+    return refresh.backfill_reports(_tables(spark, root), _outputs(spark, out))
 
 
 def contract_month_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
@@ -394,45 +421,42 @@ def upsert_history_job(spark: SparkSession, root: str) -> DataFrame:
     names = history.pending_batches(t.batch_manifest, t.run_history).select("dataset_name")
     stage = trip_stage(t, scope=refresh.batch_scope_for(t, names))
     status = refresh.stage_status(stage)
-    manifest = t.batch_manifest.select(
-        F.col("name").alias("dataset_name"),
-        F.col("table_name").alias("dataset_db_table"),
-        F.col("last_updated").alias("dataset_last_updated"),
-    )
-    return history.upsert_history(t.run_history, status.join(manifest, "dataset_name", "left"))
+    return history.upsert_history(t.run_history, refresh.manifest_outcomes(status, t.batch_manifest))
 
 
 def _run_folder(spark: SparkSession) -> str:
     """A fresh folder for this run's stored outputs, under the session's shared checkpoint folder."""
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir (a shared folder) or pass an output folder explicitly")
-    return f"{base}/busaudit-runs/{uuid.uuid4().hex}"
+    return f"{checkpoint_folder(spark)}/busaudit-runs/{uuid.uuid4().hex}"
+
+
+def _outputs(spark: SparkSession, out: str | None) -> refresh.OutputPaths:
+    return refresh.OutputPaths(out or _run_folder(spark))
 
 
 def refresh_batches_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return refresh.refresh(_tables(spark, root), refresh.OutputPaths(out or _run_folder(spark)))
+    """Process new, changed and failed batches; returns the run history afterwards."""
+    return refresh.refresh(_tables(spark, root), _outputs(spark, out))
 
 
-def retry_indicators_job(spark: SparkSession, root: str) -> DataFrame:
-    return refresh.retry_indicators(_tables(spark, root))
+def retry_indicators_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Score again the batches whose indicator stage failed; returns their indicators."""
+    return refresh.retry_indicators(_tables(spark, root), _outputs(spark, out))
 
 
 def rerun_batch_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Recompute the batch with the most pings; returns its trips."""
     t = _tables(spark, root)
-    return refresh.rerun_batch(t, refresh.largest_batch(t), refresh.OutputPaths(out or _run_folder(spark)))
+    return refresh.rerun_batch(t, refresh.largest_batch(t), _outputs(spark, out))
 
 
 def replace_batch_outputs_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Store trips of every batch, then replace the pending batches' rows; returns the stored table."""
     t = _tables(spark, root)
-    paths = refresh.OutputPaths(out or _run_folder(spark))
-    everything = trip_stage(t).trips
-    sinks.write_trips(everything, paths.trips)
-    pending = history.pending_batches(t.batch_manifest, t.run_history).select("dataset_name")
-    rerun = refresh.rerun_batch(t, pending)
-    sinks.write_trips(rerun, paths.trips, pending)
-    return spark.read.parquet(paths.trips).select(*TRIP_COLUMNS)
+    paths = _outputs(spark, out)
+    sinks.write_trips(trip_stage(t).trips.select(*TRIP_COLUMNS), paths.trips)
+    pending = history.pending_batches(t.batch_manifest, t.run_history)
+    refresh.rerun_batch(t, pending, paths)
+    return sinks.read_batches(spark, paths.trips, TRIPS)
 
 
 # --- streaming -----------------------------------------------------------------------------------
@@ -448,7 +472,7 @@ def stream_geofence_hits_job(spark: SparkSession, root: str) -> DataFrame:
     out, checkpoint = _stream_folders(spark)
     query = stream.start_geofence_hits(stream.read_ping_stream(spark, root), _tables(spark, root), out, checkpoint, once=True)
     query.awaitTermination()
-    return spark.read.parquet(out)
+    return stream.current_hits(spark, out)
 
 
 def stream_feed_health_job(spark: SparkSession, root: str) -> DataFrame:

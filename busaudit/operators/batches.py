@@ -23,6 +23,14 @@ def _contract_values(gps_pings: DataFrame) -> DataFrame:
     return gps_pings.groupBy("dataset_name", "servicio").agg(F.min("gps_fecha_hora_chile").alias("_first"))
 
 
+def first_pings(gps_pings: DataFrame) -> DataFrame:
+    """The earliest ping time of each (batch, contract value).
+
+    ``batch_scope`` gives the same result for these rows as for all the pings.
+    """
+    return _contract_values(gps_pings).withColumnRenamed("_first", "gps_fecha_hora_chile")
+
+
 def batch_contract(gps_pings: DataFrame) -> DataFrame:
     """Contract of each batch: smallest non-null ``servicio``, and the distinct count."""
     return _contract_values(gps_pings).groupBy("dataset_name").agg(
@@ -107,24 +115,30 @@ def valid_batches(scope: DataFrame, base_plans: DataFrame, checkpoints: DataFram
 
 def gps_quality_profile(gps_pings: DataFrame) -> DataFrame:
     """Volume, repeats, missing and zero positions, out-of-period pings per batch."""
-    period = batch_period(gps_pings)
     distinct_rows = gps_pings.distinct().groupBy("dataset_name").agg(F.count(F.lit(1)).alias("_distinct"))
-    day = F.to_date("gps_fecha_hora_chile")
-    stats = (
-        gps_pings.join(period, "dataset_name")
+    # The period is applied to counts per day, so the pings are never joined.
+    days = gps_pings.groupBy("dataset_name", F.to_date("gps_fecha_hora_chile").alias("_day")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    first = days.groupBy("dataset_name").agg(F.trunc(F.min("_day"), "month").alias("_month"))
+    outside = (
+        days.join(first, "dataset_name")
         .groupBy("dataset_name")
+        .agg(F.sum(F.when(F.trunc("_day", "month") != F.col("_month"), F.col("_n")).otherwise(0)).alias("n_fuera_periodo"))
+    )
+    stats = (
+        gps_pings.groupBy("dataset_name")
         .agg(
             F.count(F.lit(1)).alias("n_pings"),
             F.count_if(F.col("gps_longitud").isNull() | F.col("gps_latitud").isNull()).alias("n_sin_posicion"),
             F.count_if((F.col("gps_longitud") == 0) & (F.col("gps_latitud") == 0)).alias("n_posicion_cero"),
-            F.count_if(~day.between(F.col("fe_ini"), F.col("fe_fin"))).alias("n_fuera_periodo"),
             F.count_distinct("ppu").alias("n_vehiculos"),
             F.count_distinct("servicio").alias("n_contratos"),
             F.min("gps_fecha_hora_chile").alias("primera"),
             F.max("gps_fecha_hora_chile").alias("ultima"),
         )
     )
-    return stats.join(distinct_rows, "dataset_name").select(
+    return stats.join(distinct_rows, "dataset_name").join(outside, "dataset_name").select(
         "dataset_name",
         "n_pings",
         (F.col("n_pings") - F.col("_distinct")).alias("n_repetidos"),

@@ -1,23 +1,23 @@
-"""Incremental processing: recompute only new, changed or failed batches.
+"""Runs that store their results: full, incremental, retried and manual.
 
-``refresh`` selects pending batches and stages from the manifest and the run
-history, validates their contracts, recomputes trips, passages and indicators
-for those batches only, replaces their stored partitions and writes the
-updated history last, so a run interrupted before the end leaves its batches
-pending and a restart rewrites the same partitions without duplicating rows.
+Every run replaces the stored rows of its own batches and writes the run history
+last. A run that stops before the end leaves its batches pending, and a restart
+rewrites the same partitions without duplicating rows. The history stored by
+earlier runs, where there is one, takes the place of the given ``run_history``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from busaudit.functions.windows import small_table
 from busaudit.operators import batches, history, reports
-from busaudit.plans.stages import IndicatorStage, TripStage
+from busaudit.plans.stages import IndicatorStage, TripStage, indicator_stage
 from busaudit.rules import PRODUCTION, Rules
-from busaudit.schemas import INDICATOR_COLUMNS, PASSAGE_COLUMNS, TRIP_COLUMNS
+from busaudit.schemas import INDICATOR_COLUMNS, INDICATORS, MONTHLY_REPORT, PASSAGE_COLUMNS, TRIP_COLUMNS, TRIPS
 from busaudit.sources import sinks
 from busaudit.sources.tables import Tables
 
@@ -51,20 +51,23 @@ class OutputPaths:
 
 def batch_scope_for(tables: Tables, names: DataFrame) -> DataFrame:
     """Scope rows (contract, period, stored table) of the named batches."""
+    names = small_table(names.select("dataset_name").distinct())
     scope = batches.batch_scope(tables.gps_pings.join(names, "dataset_name", "left_semi"), tables.batch_manifest)
-    return names.select("dataset_name").distinct().join(scope, "dataset_name", "left")
+    return names.join(scope, "dataset_name", "left")
+
+
+def _status(tables: Tables, scope: DataFrame, trip_counts: DataFrame) -> DataFrame:
+    checks = batches.check_contracts(scope, tables.base_plans, tables.checkpoints)
+    return history.batch_status(scope, checks, batches.max_radius(tables.checkpoints), trip_counts)
 
 
 def stage_status(stage: TripStage) -> DataFrame:
     """Trip and indicator stage outcomes of every batch in the stage's scope."""
-    t = stage.tables
-    scope = stage.all_batches
-    checks = batches.check_contracts(scope, t.base_plans, t.checkpoints)
-    radii = batches.max_radius(t.checkpoints)
-    return history.batch_status(scope, checks, radii, stage.trip_counts)
+    return _status(stage.tables, stage.all_batches, stage.trip_counts)
 
 
-def _outcomes(status: DataFrame, manifest: DataFrame) -> DataFrame:
+def manifest_outcomes(status: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Stage outcomes with the stored table and upload time of their batch."""
     m = manifest.select(
         F.col("name").alias("dataset_name"),
         F.col("table_name").alias("dataset_db_table"),
@@ -73,54 +76,170 @@ def _outcomes(status: DataFrame, manifest: DataFrame) -> DataFrame:
     return status.join(m, "dataset_name", "left")
 
 
-def refresh(tables: Tables, out: OutputPaths, rules: Rules = PRODUCTION, prefix: str = "MTT") -> DataFrame:
-    """Run one incremental pass and return the run history after it."""
-    full = history.pending_batches(tables.batch_manifest, tables.run_history, prefix)
-    retry = history.pending_stages(tables.batch_manifest, tables.run_history, prefix).where(
-        F.col("query_id") == history.INDICATOR_STAGE
-    )
-    names = full.select("dataset_name").unionByName(retry.select("dataset_name")).distinct()
-    stage = TripStage(tables, rules, scope_override=batch_scope_for(tables, names))
-    scoring = IndicatorStage(tables, stage.trips, stage.scope, rules)
-    status = stage_status(stage)
-
-    full_names = full.select("dataset_name")
-    retry_names = retry.select("dataset_name").distinct()
-    passed_check = status.where(
-        (F.col("query_id") == history.TRIP_STAGE)
-        & ~F.col("query_output_info").startswith("Contract ")
-    ).select("dataset_name").join(full_names, "dataset_name", "left_semi")
-
-    # Batches that fail their contract check keep their old outputs; all
-    # other full reruns have every output replaced, even by an empty result.
+def with_stored_history(tables: Tables, out: OutputPaths) -> Tables:
+    """The tables with the run history that earlier runs stored in ``out``, if any."""
+    stored = sinks.read_history(tables.run_history.sparkSession, out.history)
+    return tables if stored is None else replace(tables, run_history=stored)
+
+
+def record(tables: Tables, status: DataFrame, out: OutputPaths) -> DataFrame:
+    """Merge stage outcomes into the stored history; returns its new version."""
+    known = with_stored_history(tables, out).run_history
+    return sinks.write_history(history.upsert_history(known, manifest_outcomes(status, tables.batch_manifest)), out.history)
+
+
+# --- one stage over every batch ------------------------------------------------------
+
+
+def _store_trips(stage: TripStage, out: OutputPaths, names: DataFrame) -> None:
+    """Replace the stored trips and passages of the named batches."""
     sinks.write_trips(
-        stage.trips.join(passed_check, "dataset_name", "left_semi").select(*TRIP_COLUMNS), out.trips, passed_check
+        stage.trips.join(names, "dataset_name", "left_semi").select(*TRIP_COLUMNS), out.trips, names
     )
     sinks.write_passages(
-        stage.passages.join(passed_check, "dataset_name", "left_semi").select(*PASSAGE_COLUMNS), out.passages, passed_check
+        stage.passages.join(names, "dataset_name", "left_semi").select(*PASSAGE_COLUMNS), out.passages, names
     )
-    scored_names = passed_check.unionByName(retry_names).distinct()
-    indicators = scoring.indicators.join(scored_names, "dataset_name", "left_semi").select(*INDICATOR_COLUMNS)
-    sinks.write_indicators(indicators, out.indicators, scored_names)
-    sinks.write_batches(reports.monthly_compliance_report(indicators), out.monthly_report, scored_names)
-
-    full_status = status.join(full_names, "dataset_name", "left_semi")
-    retry_status = status.where(F.col("query_id") == history.INDICATOR_STAGE).join(retry_names, "dataset_name", "left_semi")
-    outcomes = _outcomes(full_status.unionByName(retry_status), tables.batch_manifest)
-    updated = history.upsert_history(tables.run_history, outcomes)
-    sinks.write_history(updated, out.history)
-    return updated.sparkSession.read.parquet(out.history)
-
-
-def retry_indicators(tables: Tables, rules: Rules = PRODUCTION, prefix: str = "MTT") -> DataFrame:
-    """Indicators of the batches whose only failed stage is scoring, from their trips."""
-    retry = history.pending_stages(tables.batch_manifest, tables.run_history, prefix).where(
-        F.col("query_id") == history.INDICATOR_STAGE
+
+
+def store_trip_stage(stage: TripStage, out: OutputPaths) -> None:
+    """Store trips and passages of every valid batch and record its trip outcome."""
+    _store_trips(stage, out, stage.scope.select("dataset_name"))
+    record(stage.tables, stage_status(stage).where(F.col("query_id") == history.TRIP_STAGE), out)
+
+
+def store_indicator_stage(stage: TripStage, out: OutputPaths) -> DataFrame:
+    """Store the indicators of every valid batch and record its outcome; returns the stored rows."""
+    rows = indicator_stage(stage).indicators.select(*INDICATOR_COLUMNS)
+    sinks.write_indicators(rows, out.indicators, stage.scope.select("dataset_name"))
+    record(stage.tables, stage_status(stage).where(F.col("query_id") == history.INDICATOR_STAGE), out)
+    return sinks.read_batches(rows.sparkSession, out.indicators, rows.schema)
+
+
+def store_reports(stage: TripStage, out: OutputPaths) -> DataFrame:
+    """Derive and store the monthly report of every batch in the stage's scope.
+
+    A batch whose indicator stage fails keeps its earlier report. Returns one
+    outcome per batch with the number of report rows stored (``filas``).
+    """
+    scored = stage_status(stage).where(F.col("query_id") == history.INDICATOR_STAGE).select("dataset_name", "status")
+    scored = small_table(scored, reliable=True)
+    succeeded = scored.where(F.col("status") == history.SUCCESS).select("dataset_name")
+    rows = reports.monthly_compliance_report(indicator_stage(stage).indicators)
+    sinks.write_batches(rows, out.monthly_report, succeeded)
+    counts = (
+        stored_reports(stage.tables, out)
+        .join(succeeded, "dataset_name", "left_semi")
+        .groupBy("dataset_name")
+        .agg(F.count(F.lit(1)).alias("filas"))
+    )
+    outcomes = scored.join(counts, "dataset_name", "left").select(
+        "dataset_name",
+        F.lit(history.REPORT_STAGE).alias("query_id"),
+        "status",
+        F.coalesce("filas", F.lit(0)).alias("filas"),
+    )
+    info = F.when(F.col("status") == history.SUCCESS, F.format_string("%d row(s) were added", "filas")).otherwise(
+        F.lit("Indicator query failed")
+    )
+    record(stage.tables, outcomes.withColumn("query_output_info", info), out)
+    return manifest_outcomes(outcomes, stage.tables.batch_manifest).select(
+        "dataset_name",
+        "dataset_db_table",
+        F.lit(history.STAGE_NAMES[history.REPORT_STAGE]).alias("query_type"),
+        "query_id",
+        "status",
+        "filas",
+        "dataset_last_updated",
+    )
+
+
+def stored_reports(tables: Tables, out: OutputPaths) -> DataFrame:
+    """Stored monthly reports of all batches."""
+    return sinks.read_batches(tables.gps_pings.sparkSession, out.monthly_report, MONTHLY_REPORT)
+
+
+def backfill_reports(tables: Tables, out: OutputPaths, rules: Rules = PRODUCTION, prefix: str = "MTT") -> DataFrame:
+    """Derive the monthly report of every uploaded batch, whatever the history says."""
+    names = tables.batch_manifest.where(F.col("name").startswith(prefix)).select(F.col("name").alias("dataset_name"))
+    return store_reports(TripStage(tables, rules, scope_override=batch_scope_for(tables, names)), out)
+
+
+# --- selected batches ----------------------------------------------------------------
+
+
+def _run(tables: Tables, out: OutputPaths, full: DataFrame, retry: DataFrame, rules: Rules) -> DataFrame:
+    """Run both stages for ``full`` and only the second for ``retry``.
+
+    The second stage starts from the stored trips. A batch to retry whose trips
+    are not in ``out`` gets them stored first. Batches that fail their contract
+    check keep their old outputs; the others have every output replaced, even by
+    an empty result. Returns the names of the batches that were scored; the
+    caller records the outcomes of ``_outcomes`` last.
+    """
+    spark = tables.gps_pings.sparkSession
+    kept = sinks.read_batches(spark, out.trips, TRIPS).select("dataset_name").distinct()
+    rebuilt = small_table(full.unionByName(retry.join(kept, "dataset_name", "left_anti")), reliable=True)
+    stage = TripStage(tables, rules, scope_override=batch_scope_for(tables, rebuilt))
+    checks = batches.check_contracts(stage.all_batches, tables.base_plans, tables.checkpoints)
+    passed = small_table(
+        checks.where(~F.col("falta_po") & ~F.col("falta_pc")).select("dataset_name"), within=stage.all_batches
     )
-    names = retry.select("dataset_name").distinct()
-    stage = TripStage(tables, rules, scope_override=batch_scope_for(tables, names))
-    scoring = IndicatorStage(tables, stage.trips, stage.scope, rules)
-    return scoring.indicators.select(*INDICATOR_COLUMNS)
+    _store_trips(stage, out, passed)
+
+    scored = small_table(passed.unionByName(retry).distinct())
+    scope = small_table(batch_scope_for(tables, scored), reliable=True)
+    valid = small_table(batches.valid_batches(scope, tables.base_plans, tables.checkpoints), within=scope)
+    scoring = IndicatorStage(tables, sinks.read_trips(spark, out.trips, valid), valid, rules)
+    sinks.write_indicators(scoring.indicators.select(*INDICATOR_COLUMNS), out.indicators, scored)
+    return scored
+
+
+def _outcomes(tables: Tables, out: OutputPaths, full: DataFrame, retry: DataFrame) -> DataFrame:
+    """Both outcomes of the batches in ``full``, the second stage's of those in ``retry``."""
+    spark = tables.gps_pings.sparkSession
+    counts = sinks.read_batches(spark, out.trips, TRIPS).groupBy("dataset_name").agg(F.count(F.lit(1)).alias("n_trips"))
+    scope = small_table(batch_scope_for(tables, full.unionByName(retry)), reliable=True)
+    status = _status(tables, scope, counts)
+    second = status.where(F.col("query_id") == history.INDICATOR_STAGE).join(retry, "dataset_name", "left_semi")
+    return status.join(full, "dataset_name", "left_semi").unionByName(second)
+
+
+def _indicator_retries(tables: Tables, prefix: str) -> DataFrame:
+    stages = history.pending_stages(tables.batch_manifest, tables.run_history, prefix)
+    names = stages.where(F.col("query_id") == history.INDICATOR_STAGE).select("dataset_name").distinct()
+    return small_table(names, reliable=True)
+
+
+def refresh(tables: Tables, out: OutputPaths, rules: Rules = PRODUCTION, prefix: str = "MTT") -> DataFrame:
+    """Run one incremental pass and return the run history after it.
+
+    Processes new, re-uploaded and failed batches, and retries failed indicator
+    stages. A second pass selects only the batches that failed again.
+    """
+    tables = with_stored_history(tables, out)
+    pending = history.pending_batches(tables.batch_manifest, tables.run_history, prefix)
+    full = small_table(pending.select("dataset_name"), reliable=True)
+    retry = _indicator_retries(tables, prefix)
+    scored = _run(tables, out, full, retry, rules)
+    spark = tables.gps_pings.sparkSession
+    indicators = sinks.read_batches(spark, out.indicators, INDICATORS).join(scored, "dataset_name", "left_semi")
+    sinks.write_batches(reports.monthly_compliance_report(indicators), out.monthly_report, scored)
+    return record(tables, _outcomes(tables, out, full, retry), out)
+
+
+def retry_indicators(tables: Tables, out: OutputPaths, rules: Rules = PRODUCTION, prefix: str = "MTT") -> DataFrame:
+    """Score again the batches whose only failed stage is scoring, from their stored trips.
+
+    Replaces their indicators, records the outcome and returns the new rows.
+    Stored trips and passages stay as they are.
+    """
+    tables = with_stored_history(tables, out)
+    retry = _indicator_retries(tables, prefix)
+    none = retry.limit(0)
+    _run(tables, out, none, retry, rules)
+    record(tables, _outcomes(tables, out, none, retry), out)
+    stored = sinks.read_batches(tables.gps_pings.sparkSession, out.indicators, INDICATORS)
+    return stored.join(retry, "dataset_name", "left_semi")
 
 
 def largest_batch(tables: Tables) -> DataFrame:
@@ -133,20 +252,14 @@ def largest_batch(tables: Tables) -> DataFrame:
     return sizes.orderBy(F.col("_n").desc(), F.col("dataset_name").asc()).limit(1).select("dataset_name")
 
 
-def rerun_batch(tables: Tables, names: DataFrame, out: OutputPaths | None = None, rules: Rules = PRODUCTION) -> DataFrame:
+def rerun_batch(tables: Tables, names: DataFrame, out: OutputPaths, rules: Rules = PRODUCTION) -> DataFrame:
     """Recompute both stages for the named batches whatever the history says.
 
-    Returns the batches' trips. With ``out`` the batches' stored trips,
-    passages and indicators are replaced and both stage outcomes recorded.
+    Replaces the batches' stored trips, passages and indicators, records both
+    outcomes and returns the stored trips.
     """
-    stage = TripStage(tables, rules, scope_override=batch_scope_for(tables, names))
-    trips = stage.trips.select(*TRIP_COLUMNS)
-    if out is None:
-        return trips
-    scoring = IndicatorStage(tables, stage.trips, stage.scope, rules)
-    sinks.write_trips(trips, out.trips, names)
-    sinks.write_passages(stage.passages.select(*PASSAGE_COLUMNS), out.passages, names)
-    sinks.write_indicators(scoring.indicators.select(*INDICATOR_COLUMNS), out.indicators, names)
-    updated = history.upsert_history(tables.run_history, _outcomes(stage_status(stage), tables.batch_manifest))
-    sinks.write_history(updated, out.history)
-    return trips
+    names = small_table(names.select("dataset_name").distinct(), reliable=True)
+    _run(tables, out, names, names.limit(0), rules)
+    record(tables, _outcomes(tables, out, names, names.limit(0)), out)
+    stored = sinks.read_batches(tables.gps_pings.sparkSession, out.trips, TRIPS)
+    return stored.join(names, "dataset_name", "left_semi")

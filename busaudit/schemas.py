@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -124,6 +125,21 @@ TRIP_COLUMNS = (
     "kpi_cumplimiento_pc",
 )
 
+# Stored trips, read back without inferring types from batch names.
+TRIPS = _struct(
+    ("dataset_name", StringType()),
+    ("dataset_table_name", StringType()),
+    ("id_contrato", StringType()),
+    ("id_expedicion", LongType()),
+    ("id_pc", IntegerType()),
+    ("id_vehiculo", StringType()),
+    ("id_servicio", StringType()),
+    ("id_sentido", IntegerType()),
+    ("hh_inicio", TimestampNTZType()),
+    ("hh_fin", TimestampNTZType()),
+    ("kpi_cumplimiento_pc", DoubleType()),
+)
+
 PASSAGE_COLUMNS = (
     *BATCH_COLUMNS,
     "id_vehiculo",
@@ -159,4 +175,33 @@ INDICATOR_COLUMNS = (
     "rn_estado_horario",
 )
 
+_INDICATOR_TYPES = {
+    "id_sentido": IntegerType(),
+    "fe_fecha": DateType(),
+    "kpi_pc": DoubleType(),
+    "kpi_tv": DoubleType(),
+    "kpi_ve": DoubleType(),
+    "kpi_itd": IntegerType(),
+    "kpi_ith": DoubleType(),
+    "kpi_cumplimiento_mes": IntegerType(),
+    "kpi_cumplimiento_dia": IntegerType(),
+    "kpi_cumplimiento_horario": DoubleType(),
+}
+# Stored indicators; the columns not listed above are text.
+INDICATORS = _struct(*((name, _INDICATOR_TYPES.get(name, StringType())) for name in INDICATOR_COLUMNS))
+
+MONTHLY_REPORT = _struct(
+    ("dataset_name", StringType()),
+    ("id_contrato", StringType()),
+    ("id_servicio", StringType()),
+    ("id_sentido", IntegerType()),
+    ("mes", DateType()),
+    ("programadas", LongType()),
+    ("servidas", LongType()),
+    ("adicionales", LongType()),
+    ("mean_mes", DoubleType()),
+    ("mean_dia", DoubleType()),
+    ("mean_horario", DoubleType()),
+)
+
 HISTORY_COLUMNS = tuple(f.name for f in RUN_HISTORY.fields)

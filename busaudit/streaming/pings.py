@@ -1,8 +1,8 @@
 """Structured Streaming jobs over arriving GPS pings.
 
-* ``start_geofence_hits``: a stream-static join of pings to the circles in
-  force, appended to a Parquet sink; the checkpoint makes restarts emit each
-  hit once.
+* ``start_geofence_hits``: each micro-batch is joined to the circles in force
+  for the batches known so far, those that it brings included; ``current_hits``
+  reads the result.
 * ``start_feed_health``: per (batch, plate, hour) counts of pings, pings
   without position and repeated pings, kept in streaming aggregation state
   so late rows update their hour.
@@ -31,6 +31,9 @@ from busaudit.schemas import GPS_PINGS, TRIP_COLUMNS
 from busaudit.sources.tables import Tables, project_gps
 
 VEHICLE = ["dataset_name", "id_vehiculo"]
+HIT_COLUMNS = (
+    "dataset_name", "id_vehiculo", "fechahora_local", "lon", "lat", "id_pc", "id_servicio", "id_sentido", "n_pc"
+)
 
 
 def read_ping_stream(
@@ -46,9 +49,9 @@ def read_ping_stream(
 # --- geofence hits -------------------------------------------------------------------
 
 
-def stream_hits(pings: DataFrame, tables: Tables) -> DataFrame:
-    """Hits of streamed pings against the static circles in force on their date."""
-    stage = TripStage(tables, validate=False)
+def stream_hits(pings: DataFrame, tables: Tables, scope: DataFrame) -> DataFrame:
+    """Hits of arriving pings against the circles in force on their date."""
+    stage = TripStage(tables, validate=False, scope_override=scope)
     sets = small_table(calendars.checkpoint_sets_in_force(stage.calendar))
     cells = small_table(geofence.fence_cells(stage.calendar, tables.checkpoints))
     located = (
@@ -58,20 +61,36 @@ def stream_hits(pings: DataFrame, tables: Tables) -> DataFrame:
     )
     pairs = located.join(sets, ["dataset_name", "fe_fecha"]).join(cells, ["id_contrato", "id_pc", "cx", "cy"])
     inside = ellipsoid_distance(F.col("lon"), F.col("lat"), F.col("pc_lon"), F.col("pc_lat")) <= F.col("radio")
-    return pairs.where(inside).select(
-        "dataset_name", "id_vehiculo", "fechahora_local", "lon", "lat", "id_pc", "id_servicio", "id_sentido", "n_pc"
-    )
+    return pairs.where(inside).select(*HIT_COLUMNS)
+
+
+def _emit_hits(tables: Tables, out: str):
+    spark = tables.gps_pings.sparkSession
+    # The earliest ping of each (batch, contract value) is all that the contract
+    # and period of a batch depend on.
+    known = small_table(batches.first_pings(tables.gps_pings), reliable=True)
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        batches.first_pings(batch).write.mode("overwrite").parquet(f"{out}/batches/epoch={epoch}")
+        arrived = spark.read.parquet(f"{out}/batches").where(F.col("epoch") <= epoch).select(*known.columns)
+        scope = batches.batch_scope(known.unionByName(arrived), tables.batch_manifest)
+        stream_hits(batch, tables, scope).write.mode("overwrite").parquet(f"{out}/hits/epoch={epoch}")
+
+    return process
 
 
 def start_geofence_hits(pings: DataFrame, tables: Tables, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    writer = stream_hits(pings, tables).writeStream.format("parquet").option("path", out).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = pings.writeStream.foreachBatch(_emit_hits(tables, out)).option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def current_hits(spark: SparkSession, out: str) -> DataFrame:
+    """All hits emitted so far."""
+    return spark.read.parquet(f"{out}/hits").select(*HIT_COLUMNS)
+
+
 # --- feed health ---------------------------------------------------------------------------
 
 def _hour_of(time: str) -> Column:

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from busaudit.operators import geofence
 from busaudit.plans.stages import trip_stage
 from busaudit.schemas import TRIP_COLUMNS
 from busaudit.sources.tables import Tables
@@ -54,6 +55,19 @@ def test_trip_maintenance_matches_batch_trips_after_restart(spark, feed):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_batches_that_arrive_after_the_start_give_hits(spark, data_dir):
+    tables = Tables.load(spark, f"{data_dir}/sf0.001")
+    out = tempfile.mkdtemp(prefix="hits-")
+    process = stream._emit_hits(tables.with_gps(tables.gps_pings.limit(0)), out)
+    process(tables.gps_pings, 0)
+    process(tables.gps_pings.limit(0), 1)
+    hit = [name for name in stream.HIT_COLUMNS if name not in ("lon", "lat")]
+    expected = geofence.expand_runs(trip_stage(tables, validate=False).hits).select(*hit)
+    got = stream.current_hits(spark, out).select(*hit)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+
+
 def test_replayed_delivery_gives_the_same_trips(spark, data_dir):
     tables = Tables.load(spark, f"{data_dir}/sf0.001")
     out = tempfile.mkdtemp(prefix="replay-")
