@@ -209,6 +209,25 @@ def test_unigram_score_matches_plain_counting(spark, docs, texts):
         assert math.isfinite(row.score) and row.score < 0
 
 
+def test_words_are_likelier_after_the_words_they_follow(spark):
+    training = spark.createDataFrame([(k, "red fox ran home while old dog sat down") for k in range(20)], "doc_id long, text string")
+    asked = ["red fox ran home while old dog sat down", "down sat dog old while home ran fox red", "x" * 5000]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    found = {r.doc_id: r for r in perplexity.score_texts(spark, training, docs).collect()}
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert found[0].score > found[1].score + 5 and found[0].score > found[0].base_score
+    assert math.isfinite(found[2].score)
+
+
+def test_word_probabilities_add_up_to_one(spark):
+    # All four words that can be spelled, after two contexts that end alike.
+    counts = {10: (9, 3, 1, 0), 11: (0, 5, 0, 2)}
+    rows = [(far, 1, w, n, math.log10(0.25)) for far, seen in counts.items() for w, n in enumerate(seen)]
+    grams = spark.createDataFrame(rows, "far long, near long, word long, n long, spelled double")
+    found = perplexity.fit_words(grams).groupBy("far").agg(F.sum(F.pow(F.lit(10.0), "log_p")).alias("p")).collect()
+    assert [r.p for r in found] == pytest.approx([1, 1])
+
+
 def test_spelling_probabilities_add_up_to_one():
     counts = np.zeros((perplexity.CLASSES**perplexity.DEPTH, perplexity.SYMBOLS))
     counts[5, 97], counts[37, 98], counts[0, 256] = 900, 3, 40
