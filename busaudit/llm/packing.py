@@ -33,8 +33,6 @@ END_ID = 0
 PIECE_TOKENS = 128
 #: Tokens waiting in a task's queues before it fills windows.
 WAITING_TOKENS = 1 << 19
-#: Sources with a queue of their own, largest first; the others share one.
-SOURCE_QUEUES = 255
 #: Tasks whose rests are packed together.
 TASKS_PER_REST = 64
 
@@ -83,11 +81,11 @@ class Packer:
         self.size = size
         self.shares = shares / shares.sum() * size
         self.deficits = np.zeros(len(shares)) if deficits is None else deficits
-        self.queues: list[deque] = [deque() for _ in shares]
+        self.queues: dict[int, deque] = {}
         self.waiting = 0
 
     def add(self, queue: int, doc_id: int, start: int, ids: np.ndarray, doc_tokens: int) -> None:
-        self.queues[queue].append((doc_id, start, ids, doc_tokens))
+        self.queues.setdefault(queue, deque()).append((doc_id, start, ids, doc_tokens))
         self.waiting += len(ids)
 
     def window(self) -> list[tuple[int, int, int, np.ndarray, int, int]]:
@@ -109,16 +107,17 @@ class Packer:
                     self.queues[queue].appendleft((doc_id, start + len(part), ids[len(part) :], doc_tokens))
                 pieces.append((queue, doc_id, start, part, doc_tokens, filled + taken))
                 taken += len(part)
+            if not self.queues[queue]:
+                del self.queues[queue]
             self.deficits[queue] -= taken
             filled += taken
             self.waiting -= taken
         return pieces
 
     def _neediest(self) -> int:
-        for queue in np.argsort(-self.deficits, kind="stable").tolist():
-            if self.queues[queue]:
-                return queue
-        raise IndexError("all queues are empty")
+        waiting = np.fromiter(self.queues, np.int64, len(self.queues))
+        deficits = self.deficits[waiting]
+        return int(waiting[deficits == deficits.max()].min())
 
 
 def _rows(pieces: list[tuple], sequence_id: int) -> list[tuple]:
@@ -133,16 +132,18 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(list(c), f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-def _pack_documents(shares: np.ndarray, folder: str | None, size: int):
+def _pack_documents(names: list[str | None], shares: np.ndarray, folder: str | None, size: int):
+    numbers = {name: k for k, name in enumerate(names)}
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(folder)
         packer = Packer(shares, size=size)
         sequence_id = TaskContext.get().partitionId() << 32
         rows: list[tuple] = []
         for batch in batches:
-            for doc_id, queue, text in zip(*(column.to_pylist() for column in _narrow(batch))):
+            for doc_id, source, text in zip(*(column.to_pylist() for column in _narrow(batch))):
                 ids = token_ids(tokenizer, text)
-                packer.add(queue, doc_id, 0, ids, len(ids))
+                packer.add(numbers.get(source, len(numbers)), doc_id, 0, ids, len(ids))
                 while packer.waiting > WAITING_TOKENS:
                     rows += [(*r, None, None, None) for r in _rows(packer.window(), sequence_id)]
                     sequence_id += 1
@@ -164,7 +165,7 @@ def _pack_documents(shares: np.ndarray, folder: str | None, size: int):
 
 
 def _narrow(batch: pa.RecordBatch) -> list[pa.Array]:
-    return [batch.column(name) for name in ("doc_id", "queue", "text")]
+    return [batch.column(name) for name in ("doc_id", "source", "text")]
 
 
 def _pack_rests(shares: np.ndarray, size: int):
@@ -194,17 +195,15 @@ def _pack_rests(shares: np.ndarray, size: int):
 
 
 def source_queues(docs: DataFrame, text: str, source: str) -> tuple[list[str | None], np.ndarray]:
-    """The sources with a queue of their own, and each queue's share of the text.
+    """All sources, largest first, and each one's share of the text.
 
-    The last share is that of all other sources together.
+    The last share, of none, is for sources that are not listed.
     """
-    sizes = docs.groupBy(F.col(source).alias("source")).agg(
+    sizes = docs.groupBy(F.col(source).cast("string").alias("source")).agg(
         F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 1).alias("bytes")
     )
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
-    largest = sizes.orderBy(F.desc("bytes"), "source").limit(SOURCE_QUEUES).collect()
-    known = [r["bytes"] for r in largest]
-    return [r["source"] for r in largest], np.array([*known, max(total - sum(known), 0)], float)
+    found = sizes.orderBy(F.desc("bytes"), "source").collect()
+    return [r["source"] for r in found], np.array([*(r["bytes"] for r in found), 0], float)
 
 
 def pack_documents(
@@ -232,19 +231,18 @@ def pack_documents(
         shares = np.array([*mixture.values(), 0.0], float)
     if not shares.sum():
         shares = np.ones(len(shares))
-    queue = F.lit(len(names))
-    if names:
-        number = F.create_map(*[F.lit(x) for k, name in enumerate(names) for x in (_named(name), k)])
-        key = F.when(F.col(source).isNull(), F.lit("null")).otherwise(F.concat(F.lit("="), F.col(source)))
-        queue = F.coalesce(F.try_element_at(number, key), queue)
     rows = docs.select(
-        F.col(doc_id).cast("long").alias("doc_id"), queue.cast("long").alias("queue"), F.col(text).alias("text")
+        F.col(doc_id).cast("long").alias("doc_id"),
+        F.col(source).cast("string").alias("source"),
+        F.col(text).alias("text"),
     )
-    # Every task gets a share of every source; sorting makes a repeated task
-    # pack its documents just as before.
-    dealt = rows.repartition(F.xxhash64("doc_id", "text")).sortWithinPartitions("doc_id", "queue", "text")
+    # Every task gets a share of every source. In the order of a hash, so does
+    # every stretch of its input, however ids and sources go together; and a
+    # repeated task packs its documents just as before.
+    mixed = F.xxhash64("doc_id", "text")
+    dealt = rows.repartition(mixed).sortWithinPartitions(mixed, "doc_id", "source", "text")
     packed = dealt.mapInArrow(
-        _pack_documents(shares, tokenizer_dir, sequence_tokens),
+        _pack_documents(names, shares, tokenizer_dir, sequence_tokens),
         f"{_PIECE_DDL}, queue long, ids binary, deficit double",
     )
     task = F.shiftright("sequence_id", 32)
@@ -252,10 +250,6 @@ def pack_documents(
     return packed.repartition(together).mapInArrow(_pack_rests(shares, sequence_tokens), _PIECE_DDL)
 
 
-def _named(name: str | None) -> str:
-    return "null" if name is None else f"={name}"
-
-
 def packing_report(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens."""
     return pack_documents(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -162,6 +162,28 @@ def test_windows_follow_the_wanted_shares():
     assert abs(taken[0] / taken.sum() - 0.75) < 0.01
 
 
+def test_windows_mix_sources_whose_ids_lie_apart(spark):
+    rows = [(k, "one two three four " * 250, "ab"[k >= 700]) for k in range(1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = packing.pack_documents(docs).groupBy("sequence_id").agg(
+            F.sum("length").alias("n"), F.sum(F.when(F.col("doc_id") < 700, F.col("length")).otherwise(0)).alias("a")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    mixed = [0.3 < r.a / r.n < 0.7 for r in found]
+    assert sum(mixed) > 0.9 * len(mixed)
+
+
+def test_every_source_has_its_own_share(spark):
+    docs = spark.range(300).select(F.lit("text").alias("text"), F.col("id").cast("string").alias("source"))
+    names, shares = packing.source_queues(docs, "text", "source")
+    assert set(names) == {str(k) for k in range(300)}
+    assert shares.tolist() == [5] * 300 + [0]
+
+
 def test_language_is_learned_from_labelled_rows(spark):
     # Two made-up languages that use different letters.
     random = np.random.default_rng(0)
