@@ -25,12 +25,18 @@ ADJACENT_COST = 1.0
 SIBLING_COST = 1.0
 
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style template noscript title textarea svg iframe object math canvas".split())
+HIDDEN = frozenset("script style template noscript title textarea svg iframe object canvas annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics annotation annotation-xml svg".split()
 )
+#: Hidden elements that a slash before the end of their tag closes.
+SELF_CLOSING = frozenset(("svg", "annotation", "annotation-xml"))
+#: Inline elements that part the text around them.
+SPACING = frozenset(("br", "mspace", "mtd"))
 BOILERPLATE_ELEMENTS = frozenset("nav footer aside form menu dialog button select head".split())
 MAIN_ELEMENTS = frozenset(("article", "main"))
 #: Words in class, id and role attributes that mark boilerplate or main text.
@@ -49,6 +55,8 @@ _TAG = re.compile(
 )
 _NAMING = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _HIDING = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
+#: A slash that ends an attribute's unquoted value belongs to the value.
+_UNQUOTED_END = re.compile(r"=\s*[^\s\"'=]+$")
 _SENTENCE = re.compile(r"[.!?,;:]\s|[.!?]$|[。、！？]")
 
 
@@ -136,6 +144,8 @@ def read_blocks(page: str) -> list[Block]:
             if known:
                 del stack[known:]
             continue
+        if tag in SELF_CLOSING and match[3].endswith("/") and not _UNQUOTED_END.search(match[3]):
+            continue
         if tag in HIDDEN:
             lower = page.lower() if lower is None else lower
             # Lower-casing may change the length of rare characters.
@@ -146,7 +156,7 @@ def read_blocks(page: str) -> list[Block]:
         if tag in INLINE:
             if tag == "a":
                 links = 1
-            elif tag == "br":
+            elif tag in SPACING:
                 reader.text(" ", False)
             continue
         reader.close(stack[-1])

@@ -305,6 +305,12 @@ def test_main_text_leaves_page_furniture_out():
     assert maintext.main_text(None) == maintext.main_text("") == maintext.main_text("<!-- open") == ""
 
 
+def test_self_closed_drawings_and_formulas_keep_the_text_around_them():
+    page = """<article><p>Before <svg class="i"/>the icon, <svg><text>drawn</text></svg>and <math><mi>x</mi><mo>=</mo>
+    <mn>2</mn><annotation>x=2</annotation></math> after it.</p><svg width="1" /><p>Last one.</p></article>"""
+    assert maintext.main_text(page) == "Before the icon, and x= 2 after it.\n\nLast one."
+
+
 def test_minimum_cut_matches_trying_all_labels():
     random = np.random.default_rng(3)
     for _ in range(30):
