@@ -25,8 +25,6 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 COMMON_WORDS = 100
-#: Languages with references, those with most words first.
-REFERENCE_LANGUAGES = 256
 #: Shortest texts whose histograms are compared.
 MIN_HISTOGRAM_CHARS = 250
 MIN_HISTOGRAM_WORDS = 50
@@ -125,6 +123,14 @@ def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
+def _character_distances(shares: np.ndarray, references: References) -> np.ndarray:
+    """Per text: distance of its character classes from the nearest reference."""
+    best = np.ones(len(shares))
+    for known in references.characters:
+        best = np.minimum(best, jensen_shannon(shares, known[None, :]))
+    return best
+
+
 def _word_distances(words: wordhash.Words, references: References) -> np.ndarray:
     """Per text: distance of its common-word histogram from the nearest reference."""
     counts = np.diff(words.offsets)
@@ -173,9 +179,8 @@ def count_references(docs: DataFrame, *, text: str = "text", lang: str = "lang")
     kept = counted.withColumn("rank", F.row_number().over(by_size)).where(F.col("rank") <= COMMON_WORDS)
     found = kept.toPandas()
     characters, words, shares = [], [], []
-    totals = found[found["kind"] == 2].set_index("lang")["n"]
-    for name in totals.sort_values(ascending=False).index[:REFERENCE_LANGUAGES]:
-        mine = found[found["lang"] == name]
+    for _, mine in found.groupby("lang"):
+        total = mine[mine["kind"] == 2]["n"].sum()
         classes = mine[mine["kind"] == 0].sort_values("item")["n"].to_numpy(float)
         common = mine[mine["kind"] == 1]
         if not classes.sum() or common.empty:
@@ -184,7 +189,7 @@ def count_references(docs: DataFrame, *, text: str = "text", lang: str = "lang")
         keys = common["item"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(keys)
         words.append(keys[order])
-        share = common["n"].to_numpy(float)[order] / totals[name]
+        share = common["n"].to_numpy(float)[order] / total
         shares.append(np.append(share, 1 - share.sum()))
     return References(np.array(characters).reshape(-1, _CLASSES - 1), words, shares)
 
@@ -217,7 +222,7 @@ def quality_of(references: References, text: Column) -> Column:
             char_distance, word_distance = np.full(len(chunk), np.nan), np.full(len(chunk), np.nan)
             if len(references.words):
                 shares = classes / np.maximum(n_chars, 1)[:, None]
-                char_distance = jensen_shannon(shares[:, None], references.characters[None]).min(1)
+                char_distance = _character_distances(shares, references)
                 word_distance = _word_distances(lowered, references)
             parts.append(
                 [

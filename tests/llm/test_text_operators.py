@@ -212,6 +212,14 @@ def test_quality_counts_match_plain_counting(docs, texts):
         assert (q.n_dup_lines, q.n_repeat_words) == (len(lines) - len(set(lines)), len(again))
 
 
+def test_every_language_has_a_reference(spark):
+    # Made-up languages of two words each, which no other language has.
+    rows = [(f"l{k}", f"w{k}a w{k}b " * (30 + k)) for k in range(300)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = docs.select(quality.quality_of(quality.count_references(docs), F.col("text")).alias("q")).select("q.*")
+    assert found.where("word_distance < 0.001").count() == 300
+
+
 def test_jensen_shannon_distance_of_known_distributions():
     one, other = np.array([1.0, 0.0]), np.array([0.0, 1.0])
     assert quality.jensen_shannon(one, one) == 0
