@@ -285,12 +285,15 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     Texts are linked when at least 80 percent of the union of their sets of
     five-word shingles is common; groups are what links connect. A text of
     fewer words is one shingle; null and empty texts have none and stay alone.
-    Rows that share an id are taken as one document and keep a row each.
+    Rows that share an id are taken as one document and keep a row each. Rows
+    without an id have the size of their set, but no group, and link no others.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
+    every = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = every.where("id is not null")
     order = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(rows))
-    described = stored(rows.mapInArrow(_describe, "id long, size long, set long, point binary"))
-    sets = described.where("size > 0").groupBy("set").agg(F.min("id").alias("id"), F.first("point").alias("point"))
+    described = stored(every.mapInArrow(_describe, "id long, size long, set long, point binary"))
+    sets = described.where("size > 0 and id is not null").groupBy("set")
+    sets = sets.agg(F.min("id").alias("id"), F.first("point").alias("point"))
     leaders, points = sets.select("set", "id"), sets.select("set", "point")
     keys = rows.select("text").mapInArrow(_first_shingles(order), "key long, set long")
     shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("n"))
@@ -316,8 +319,9 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     smallest = smallest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_PARTS - 1))))
     named = linked.withColumn("part", part).join(smallest, ["component", "part"]).select("set", "first")
     first = leaders.join(named, "set", "left").select("set", F.coalesce("first", "id").alias("first"))
+    group = F.when(F.col("id").isNotNull(), F.coalesce("first", "id"))
     return described.join(first, "set", "left").select(
-        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("first", "id").alias("component_id")
+        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), group.alias("component_id")
     )
 
 
@@ -327,6 +331,10 @@ def near_copy_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-copy group."""
+    """The document with the smallest id of each near-copy group.
+
+    Documents without an id have no group and are all kept.
+    """
     first = similar_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(first, docs["doc_id"] == first["_kept"], "left_semi")
+    kept = docs.join(first, docs["doc_id"] == first["_kept"], "left_semi")
+    return kept.union(docs.where(F.col("doc_id").isNull()))

@@ -103,6 +103,15 @@ def test_groups_match_all_pairs(docs, texts):
     assert found == {k: (len(s), group[k]) for k, s in enumerate(sets)}
 
 
+def test_documents_without_an_id_are_kept_and_have_no_group(spark):
+    text = sentence(4, 30)
+    docs = spark.createDataFrame([(None, text), (None, text), (3, text), (7, text)], "doc_id long, text string")
+    found = [tuple(r) for r in near_copies.similar_groups(docs).collect()]
+    assert sorted(found, key=str) == [(3, 26, 3), (7, 26, 3), (None, 26, None), (None, 26, None)]
+    kept = near_copies.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id for r in kept), key=str) == [3, None, None]
+
+
 def test_count_tree_keeps_every_pair_with_enough_overlap():
     random = np.random.default_rng(5)
     points = random.poisson(3, (200, near_copies.GROUPS)).astype(np.int64)
