@@ -50,7 +50,7 @@ MAIN_NAMES = re.compile(r"(?<![a-z])(?:article|content|post|entry|story|main|bod
 
 _TAG = re.compile(
     r"<(/?)([a-zA-Z][^\s/<>]*+)"
-    r"((?:[^\"'<>=]++|=\s*+(?:\"[^\"]{0,9999}+\"|'[^']{0,9999}+')?+|[\"'])*+)>"
+    r"((?:[^\"'<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+|[\"'])*+)>"
     r"|<!--|<[!?][^>]*+>"
 )
 _NAMING = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)

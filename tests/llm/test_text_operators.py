@@ -328,6 +328,11 @@ def test_self_closed_drawings_and_formulas_keep_the_text_around_them():
     assert maintext.main_text(page) == "Before the icon, and x= 2 after it.\n\nLast one."
 
 
+def test_long_attributes_are_no_text():
+    page = f"<article><p data-state='{'<b>x</b> ' * 3000}'>Only this.</p></article>"
+    assert maintext.main_text(page) == "Only this."
+
+
 def test_minimum_cut_matches_trying_all_labels():
     random = np.random.default_rng(3)
     for _ in range(30):
