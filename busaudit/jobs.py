@@ -19,6 +19,8 @@ from busaudit.plans import refresh
 from busaudit.plans.stages import IndicatorStage, indicator_stage, trip_stage
 from busaudit.sources import sinks
 from busaudit.streaming import pings as stream
+from busaudit.streaming import store
+from busaudit.streaming import trips as trip_stream
 from busaudit.rules import LEGACY
 from busaudit.schemas import PASSAGE_COLUMNS, TRIP_COLUMNS, TRIPS
 from busaudit.sources.tables import Tables, read_gps
@@ -470,20 +472,28 @@ def _stream_folders(spark: SparkSession) -> tuple[str, str]:
 def stream_geofence_hits_job(spark: SparkSession, root: str) -> DataFrame:
     """Hits emitted by the streaming geofence job after it has consumed every ping."""
     out, checkpoint = _stream_folders(spark)
-    query = stream.start_geofence_hits(stream.read_ping_stream(spark, root), _tables(spark, root), out, checkpoint, once=True)
+    query = stream.start_geofence_hits(store.read_ping_stream(spark, root), _tables(spark, root), out, checkpoint, once=True)
     query.awaitTermination()
     return stream.current_hits(spark, out)
 
 
 def stream_feed_health_job(spark: SparkSession, root: str) -> DataFrame:
     out, checkpoint = _stream_folders(spark)
-    query = stream.start_feed_health(stream.read_ping_stream(spark, root), out, checkpoint, once=True)
+    query = stream.start_feed_health(store.read_ping_stream(spark, root), out, checkpoint, once=True)
     query.awaitTermination()
     return stream.current_health(spark, out)
 
 
 def stream_trip_detection_job(spark: SparkSession, root: str) -> DataFrame:
     out, checkpoint = _stream_folders(spark)
-    query = stream.start_trip_maintenance(stream.read_ping_stream(spark, root), _tables(spark, root), out, checkpoint, once=True)
+    query = trip_stream.start_trip_maintenance(store.read_ping_stream(spark, root), _tables(spark, root), out, checkpoint, once=True)
     query.awaitTermination()
-    return stream.current_trips(spark, out)
+    return trip_stream.current_trips(spark, out)
+
+
+def stream_trip_revisions_job(spark: SparkSession, root: str) -> DataFrame:
+    """How each late delivery revised the trips known before it."""
+    out, checkpoint = _stream_folders(spark)
+    deliveries = store.read_deliveries(spark, root)
+    trip_stream.start_trip_maintenance(deliveries, _tables(spark, root), out, checkpoint, once=True).awaitTermination()
+    return trip_stream.current_revisions(spark, out)

@@ -32,6 +32,9 @@ GPS_PINGS = _struct(
     ("gps_latitud", DoubleType()),
 )
 
+# Pings that arrive after the upload, in numbered deliveries.
+LATE_PINGS = StructType([*GPS_PINGS.fields, StructField("entrega", LongType())])
+
 CHECKPOINTS = _struct(
     ("id_contrato", StringType()),
     ("id_pc", IntegerType()),

@@ -1,56 +1,50 @@
-"""Structured Streaming jobs over arriving GPS pings.
-
-* ``start_geofence_hits``: each micro-batch is joined to the circles in force
-  for the batches known so far, those that it brings included; ``current_hits``
-  reads the result.
-* ``start_feed_health``: per (batch, plate, hour) counts of pings, pings
-  without position and repeated pings, kept in streaming aggregation state
-  so late rows update their hour.
-* ``start_trip_maintenance``: each micro-batch stores its pings and recomputes
-  the trips of the vehicles it touched (and of every vehicle of a batch whose
-  contract or period changed) with the batch trip stage; results are written
-  per micro-batch, and ``current_trips`` keeps the latest version per vehicle.
-
-Every sink write is keyed by the micro-batch id and overwrites only its own
-folder, so a micro-batch replayed after a failure replaces its earlier output.
+"""Structured Streaming jobs over single pings: fence hits and feed health.
+
+* ``start_geofence_hits``: each micro-batch is tested against the circles in force
+  for its batches. Where it changes a batch's contract or month, the batch's
+  earlier hits no longer hold: all its stored pings are tested again.
+* ``start_feed_health``: pings, pings without position and repeated pings per
+  (batch, plate, hour), counted again from the stored pings for each hour that a
+  micro-batch touches.
+
+``current_hits`` and ``current_health`` read the results.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from busaudit.functions.geo import cell_of, ellipsoid_distance
 from busaudit.functions.windows import small_table
 from busaudit.operators import batches, calendars, geofence
 from busaudit.plans.stages import TripStage
-from busaudit.schemas import GPS_PINGS, TRIP_COLUMNS
+from busaudit.schemas import GPS_PINGS
 from busaudit.sources.tables import Tables, project_gps
+from busaudit.streaming import store
 
-VEHICLE = ["dataset_name", "id_vehiculo"]
 HIT_COLUMNS = (
     "dataset_name", "id_vehiculo", "fechahora_local", "lon", "lat", "id_pc", "id_servicio", "id_sentido", "n_pc"
 )
+#: What the circles that apply to a batch depend on.
+SCOPE = ["dataset_name", "id_contrato", "fe_ini", "fe_fin"]
+RESTARTS = StructType([GPS_PINGS["dataset_name"]])
+DAILY_PINGS = StructType([*GPS_PINGS.fields, StructField("dia", DateType())])
+HOUR = ["dataset_name", "id_vehiculo", "hora"]
 
 
-def read_ping_stream(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None, pattern: str = "gps_pings.parquet"
-) -> DataFrame:
-    """Ping files of ``root`` whose names match ``pattern``, as a stream with the declared schema."""
-    reader = spark.readStream.schema(GPS_PINGS).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+def _start(pings: DataFrame, process, checkpoint: str, once: bool) -> StreamingQuery:
+    writer = pings.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if once else writer).start()
 
 
 # --- geofence hits -------------------------------------------------------------------
 
 
 def stream_hits(pings: DataFrame, tables: Tables, scope: DataFrame) -> DataFrame:
-    """Hits of arriving pings against the circles in force on their date."""
+    """Hits of pings against the circles in force on their date."""
     stage = TripStage(tables, validate=False, scope_override=scope)
     sets = small_table(calendars.checkpoint_sets_in_force(stage.calendar))
     cells = small_table(geofence.fence_cells(stage.calendar, tables.checkpoints))
@@ -66,153 +60,83 @@ def stream_hits(pings: DataFrame, tables: Tables, scope: DataFrame) -> DataFrame
 
 def _emit_hits(tables: Tables, out: str):
     spark = tables.gps_pings.sparkSession
-    # The earliest ping of each (batch, contract value) is all that the contract
-    # and period of a batch depend on.
-    known = small_table(batches.first_pings(tables.gps_pings), reliable=True)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        batches.first_pings(batch).write.mode("overwrite").parquet(f"{out}/batches/epoch={epoch}")
-        arrived = spark.read.parquet(f"{out}/batches").where(F.col("epoch") <= epoch).select(*known.columns)
-        scope = batches.batch_scope(known.unionByName(arrived), tables.batch_manifest)
-        stream_hits(batch, tables, scope).write.mode("overwrite").parquet(f"{out}/hits/epoch={epoch}")
+        store.append(batch, f"{out}/pings", epoch, "dataset_name")
+        store.append(store.first_pings(batch), f"{out}/firsts", epoch)
+        firsts = store.upto(spark, f"{out}/firsts", store.FIRST_PINGS, epoch)
+        scope = small_table(batches.batch_scope(firsts, tables.batch_manifest), reliable=True)
+        earlier = batches.batch_scope(firsts.where(F.col("epoch") < epoch), tables.batch_manifest)
+        # Batches that had another contract or month when their hits were written.
+        restarted = small_table(
+            earlier.select(*SCOPE).subtract(scope.select(*SCOPE)).select("dataset_name"), reliable=True
+        )
+        received = store.upto(spark, f"{out}/pings", GPS_PINGS, epoch)
+        again = store.in_partitions(received, restarted, "dataset_name").drop("epoch")
+        pings = batch.join(restarted, "dataset_name", "left_anti").unionByName(again)
+        store.append(stream_hits(pings, tables, scope), f"{out}/hits", epoch)
+        store.append(restarted, f"{out}/restarts", epoch)
 
     return process
 
 
 def start_geofence_hits(pings: DataFrame, tables: Tables, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    writer = pings.writeStream.foreachBatch(_emit_hits(tables, out)).option("checkpointLocation", checkpoint)
-    if once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(pings, _emit_hits(tables, out), checkpoint, once)
 
 
 def current_hits(spark: SparkSession, out: str) -> DataFrame:
-    """All hits emitted so far."""
-    return spark.read.parquet(f"{out}/hits").select(*HIT_COLUMNS)
+    """Hits that hold now: of each batch, those since its pings were last tested from the start."""
+    restarts = store.upto(spark, f"{out}/restarts", RESTARTS).groupBy("dataset_name").agg(F.max("epoch").alias("_since"))
+    hits = spark.read.parquet(f"{out}/hits").join(restarts, "dataset_name", "left")
+    return hits.where(F.col("_since").isNull() | (F.col("epoch") >= F.col("_since"))).select(*HIT_COLUMNS)
 
 
 # --- feed health ---------------------------------------------------------------------------
 
+
 def _hour_of(time: str) -> Column:
     """The full hour of a wall-clock time, whatever the session's time zone."""
     return F.expr(f"{time} - make_dt_interval(0, 0, minute({time}), second({time}))")
 
 
-def _row_hash() -> F.Column:
-    """64-bit hash of a whole ping row, with nulls distinguished from values."""
-    parts = [F.coalesce(F.col(f.name).cast("string"), F.lit("\u0000")) for f in GPS_PINGS.fields]
-    return F.xxhash64(F.concat_ws("\u0001", *parts))
+def _with_hour(pings: DataFrame) -> DataFrame:
+    return pings.withColumns({"id_vehiculo": F.col("ppu"), "hora": _hour_of("gps_fecha_hora_chile")})
 
 
-def feed_health_updates(pings: DataFrame) -> DataFrame:
-    """Running per-hour feed counts; each update replaces the previous one of its key.
+def feed_health(pings: DataFrame) -> DataFrame:
+    """Per batch, plate and hour: pings, pings without position, and repeats of equal pings.
 
-    The state of a key is its counters and the set of row hashes seen in that
-    vehicle-hour (a few hundred at most), kept by Spark's streaming aggregation.
+    Equal pings are counted once per task before they are shuffled, so a feed that
+    repeats one ping any number of times is no hot group.
     """
-    return (
-        pings.groupBy(
-            "dataset_name",
-            F.col("ppu").alias("id_vehiculo"),
-            _hour_of("gps_fecha_hora_chile").alias("hora"),
-        )
-        .agg(
-            F.count(F.lit(1)).alias("pings"),
-            F.count_if(F.col("gps_longitud").isNull() | F.col("gps_latitud").isNull()).alias("sin_posicion"),
-            F.collect_set(_row_hash()).alias("_seen"),
-        )
-        .select(
-            "dataset_name", "id_vehiculo", "hora", "pings", "sin_posicion",
-            (F.col("pings") - F.size("_seen")).alias("repetidos"),
-        )
+    alike = _with_hour(pings).groupBy(*HOUR, *GPS_PINGS.fieldNames()[1:]).agg(F.count(F.lit(1)).alias("_n"))
+    lost = F.col("gps_longitud").isNull() | F.col("gps_latitud").isNull()
+    return alike.groupBy(*HOUR).agg(
+        F.sum("_n").alias("pings"),
+        F.sum(F.when(lost, F.col("_n")).otherwise(0)).alias("sin_posicion"),
+        F.sum(F.col("_n") - 1).alias("repetidos"),
     )
 
 
-def _epoch_writer(out: str):
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch)).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
-
-    return write
-
-
-def start_feed_health(pings: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    writer = feed_health_updates(pings).writeStream.outputMode("update").foreachBatch(_epoch_writer(out)).option(
-        "checkpointLocation", checkpoint
-    )
-    if once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def current_health(spark: SparkSession, out: str) -> DataFrame:
-    """Latest counts per (batch, plate, hour) from the stored updates."""
-    updates = spark.read.parquet(out)
-    w = Window.partitionBy("dataset_name", "id_vehiculo", "hora").orderBy(F.col("_epoch").desc(), F.col("pings").desc())
-    return (
-        updates.withColumn("_r", F.row_number().over(w))
-        .where("_r = 1")
-        .select("dataset_name", "id_vehiculo", "hora", "pings", "sin_posicion", "repetidos")
-    )
-
-
-# --- trip maintenance -------------------------------------------------------------------------
-
-
-STORED_PINGS = StructType([*GPS_PINGS.fields, StructField("epoch", IntegerType())])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether an earlier micro-batch wrote ``path``."""
-    try:
-        spark.read.parquet(path).limit(0).collect()
-    except AnalysisException:
-        return False
-    return True
-
-
-def _maintain_trips(tables: Tables, out: str):
-    spark = tables.gps_pings.sparkSession
-
+def _count_hours(spark: SparkSession, out: str):
     def process(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").partitionBy("dataset_name").parquet(f"{out}/pings/epoch={epoch}")
-        touched = batch.select("dataset_name", F.col("ppu").alias("id_vehiculo")).distinct()
-        stored = spark.read.schema(STORED_PINGS).parquet(f"{out}/pings").drop("epoch")
-        batch_pings = stored.join(touched.select("dataset_name").distinct(), "dataset_name", "left_semi")
-        scope_now = small_table(batches.batch_scope(batch_pings, tables.batch_manifest), reliable=True)
-        changed = scope_now
-        if _exists(spark, f"{out}/scope"):
-            # A replayed micro-batch must not compare with what its first attempt wrote.
-            previous = spark.read.parquet(f"{out}/scope").where(F.col("epoch") < epoch)
-            latest = previous.withColumn(
-                "_r", F.row_number().over(Window.partitionBy("dataset_name").orderBy(F.col("epoch").desc()))
-            ).where("_r = 1").drop("_r", "epoch")
-            same = [scope_now[c].eqNullSafe(latest[c]) for c in scope_now.columns]
-            changed = scope_now.join(latest, same, "left_anti")
-        whole_batches = batch_pings.join(changed.select("dataset_name"), "dataset_name", "left_semi").select(
-            "dataset_name", F.col("ppu").alias("id_vehiculo")
-        ).distinct()
-        affected = touched.unionByName(whole_batches).distinct()
-        vehicle_pings = batch_pings.join(
-            affected.withColumnRenamed("id_vehiculo", "ppu"), ["dataset_name", "ppu"], "left_semi"
-        )
-        stage = TripStage(tables.with_gps(vehicle_pings), scope_override=scope_now)
-        stage.trips.select(*TRIP_COLUMNS).write.mode("overwrite").parquet(f"{out}/trips/epoch={epoch}")
-        affected.write.mode("overwrite").parquet(f"{out}/vehicles/epoch={epoch}")
-        scope_now.write.mode("overwrite").parquet(f"{out}/scope/epoch={epoch}")
+        arrived = batch.withColumn("dia", F.to_date("gps_fecha_hora_chile"))
+        store.append(arrived, f"{out}/pings", epoch, "dataset_name", "dia")
+        received = store.upto(spark, f"{out}/pings", DAILY_PINGS, epoch)
+        days = store.in_partitions(received, arrived.select("dataset_name", "dia").distinct(), "dataset_name", "dia")
+        touched = _with_hour(batch).select(*HOUR).distinct()
+        pings = _with_hour(days).join(touched, HOUR, "left_semi").select(*GPS_PINGS.fieldNames())
+        store.append(feed_health(pings), f"{out}/health", epoch)
 
     return process
 
 
-def start_trip_maintenance(pings: DataFrame, tables: Tables, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
-    writer = pings.writeStream.foreachBatch(_maintain_trips(tables, out)).option("checkpointLocation", checkpoint)
-    if once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def start_feed_health(pings: DataFrame, out: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    return _start(pings, _count_hours(pings.sparkSession, out), checkpoint, once)
 
 
-def current_trips(spark: SparkSession, out: str) -> DataFrame:
-    """Trips as of the latest micro-batch that recomputed each vehicle."""
-    vehicles = spark.read.parquet(f"{out}/vehicles")
-    latest = vehicles.groupBy(*VEHICLE).agg(F.max("epoch").alias("epoch"))
-    trips = spark.read.parquet(f"{out}/trips")
-    return trips.join(latest, [*VEHICLE, "epoch"], "left_semi").select(*TRIP_COLUMNS)
+def current_health(spark: SparkSession, out: str) -> DataFrame:
+    """The latest counts of each (batch, plate, hour)."""
+    latest = Window.partitionBy(*HOUR).orderBy(F.col("epoch").desc())
+    counts = spark.read.parquet(f"{out}/health").withColumn("_r", F.row_number().over(latest))
+    return counts.where("_r = 1").select(*HOUR, "pings", "sin_posicion", "repetidos")

@@ -11,6 +11,8 @@ from busaudit.plans.stages import trip_stage
 from busaudit.schemas import TRIP_COLUMNS
 from busaudit.sources.tables import Tables
 from busaudit.streaming import pings as stream
+from busaudit.streaming import store
+from busaudit.streaming import trips as trip_stream
 
 
 @pytest.fixture(scope="module")
@@ -40,16 +42,16 @@ def test_trip_maintenance_matches_batch_trips_after_restart(spark, feed):
     out, checkpoint = f"{work}/out", f"{work}/checkpoint"
     _deliver(staging, inbox, 0)
     _deliver(staging, inbox, 1)
-    first = stream.start_trip_maintenance(
-        stream.read_ping_stream(spark, inbox, 1, "*.parquet"), tables, out, checkpoint, once=True
+    first = trip_stream.start_trip_maintenance(
+        store.read_ping_stream(spark, inbox, 1, "*.parquet"), tables, out, checkpoint, once=True
     )
     first.awaitTermination()
     _deliver(staging, inbox, 2)
-    second = stream.start_trip_maintenance(
-        stream.read_ping_stream(spark, inbox, 1, "*.parquet"), tables, out, checkpoint, once=True
+    second = trip_stream.start_trip_maintenance(
+        store.read_ping_stream(spark, inbox, 1, "*.parquet"), tables, out, checkpoint, once=True
     )
     second.awaitTermination()
-    got = stream.current_trips(spark, out)
+    got = trip_stream.current_trips(spark, out)
     expected = trip_stage(tables).trips.select(*TRIP_COLUMNS)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
@@ -71,16 +73,71 @@ def test_batches_that_arrive_after_the_start_give_hits(spark, data_dir):
 def test_replayed_delivery_gives_the_same_trips(spark, data_dir):
     tables = Tables.load(spark, f"{data_dir}/sf0.001")
     out = tempfile.mkdtemp(prefix="replay-")
-    process = stream._maintain_trips(tables, out)
+    process = trip_stream._maintain_trips(tables, out)
     process(tables.gps_pings, 0)
-    busiest = stream.current_trips(spark, out).groupBy("dataset_name").count().orderBy(F.desc("count")).first()[0]
+    busiest = trip_stream.current_trips(spark, out).groupBy("dataset_name").count().orderBy(F.desc("count")).first()[0]
     # Made up for the test: a ping of an earlier month moves the batch's period.
     early = F.col("gps_fecha_hora_chile") - F.expr("INTERVAL 70 DAYS")
     late = tables.gps_pings.where(F.col("dataset_name") == busiest).limit(1).withColumn("gps_fecha_hora_chile", early)
     process(late, 1)
-    once = sorted(map(str, stream.current_trips(spark, out).collect()))
+    once = sorted(map(str, trip_stream.current_trips(spark, out).collect()))
     process(late, 1)
-    assert sorted(map(str, stream.current_trips(spark, out).collect())) == once
+    assert sorted(map(str, trip_stream.current_trips(spark, out).collect())) == once
+
+
+def test_late_ping_of_an_earlier_month_withdraws_hits(spark, data_dir):
+    tables = Tables.load(spark, f"{data_dir}/sf0.001")
+    out = tempfile.mkdtemp(prefix="withdrawn-")
+    process = stream._emit_hits(tables, out)
+    process(tables.gps_pings, 0)
+    busiest = stream.current_hits(spark, out).groupBy("dataset_name").count().orderBy(F.desc("count")).first()[0]
+    # Made up for the test: a ping of an earlier month moves the batch's period.
+    early = F.col("gps_fecha_hora_chile") - F.expr("INTERVAL 70 DAYS")
+    late = tables.gps_pings.where(F.col("dataset_name") == busiest).limit(1).withColumn("gps_fecha_hora_chile", early)
+    process(late, 1)
+    hit = [name for name in stream.HIT_COLUMNS if name not in ("lon", "lat")]
+    batch = trip_stage(tables.with_gps(tables.gps_pings.unionByName(late)), validate=False)
+    expected = geofence.expand_runs(batch.hits).select(*hit)
+    got = stream.current_hits(spark, out).select(*hit)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def _states(spark, tables, deliveries, upto):
+    """Trips over all pings up to a delivery, by vehicle and start."""
+    pings = deliveries.where(F.col("entrega") <= upto).drop("entrega")
+    trips = trip_stage(tables.with_gps(pings)).trips
+    return {(r.dataset_name, r.id_vehiculo, r.hh_inicio): tuple(r[c] for c in trip_stream.COMPARED) for r in trips.collect()}
+
+
+def test_revisions_match_trips_rebuilt_after_each_delivery(spark, data_dir):
+    tables = Tables.load(spark, f"{data_dir}/sf0.001")
+    late = spark.read.parquet(f"{data_dir}/sf0.001/late_pings.parquet")
+    busiest = late.groupBy("dataset_name").count().orderBy(F.desc("count")).first()[0]
+    # Made up for the test: the last delivery moves the busiest batch to an earlier month.
+    early = F.col("gps_fecha_hora_chile") - F.expr("INTERVAL 70 DAYS")
+    moved = late.where(F.col("dataset_name") == busiest).limit(1).withColumns({"gps_fecha_hora_chile": early, "entrega": F.lit(4).cast("long")})
+    rows = tables.gps_pings.withColumn("entrega", F.lit(0).cast("long")).unionByName(late).unionByName(moved).cache()
+    expected = set()
+    before = _states(spark, tables, rows, 0)
+    for delivery in (1, 2, 3, 4):
+        now = _states(spark, tables, rows, delivery)
+        for key in before.keys() | now.keys():
+            if before.get(key) != now.get(key):
+                kind = "nuevo" if key not in before else "retirado" if key not in now else "modificado"
+                expected.add((delivery, *key, kind, *now.get(key, before.get(key))))
+        before = now
+    out = tempfile.mkdtemp(prefix="revisions-")
+    process = trip_stream._maintain_trips(tables, out)
+    # Cut across deliveries and out of order: the log must not depend on it.
+    odd = F.pmod(F.xxhash64("ppu", "gps_fecha_hora_chile"), F.lit(2)) == 1
+    for epoch, part in enumerate([rows.where(odd & (F.col("entrega") != 1)), rows.where(~odd), rows.where(odd & (F.col("entrega") == 1))]):
+        process(part, epoch)
+    process(rows.where(odd & (F.col("entrega") == 1)), 2)
+    found = trip_stream.current_revisions(spark, out).collect()
+    assert len(found) == len(set(found)) and {tuple(r) for r in found} == expected
+    assert {r.cambio for r in found} == {"nuevo", "retirado", "modificado"}
+    latest = {(r.dataset_name, r.id_vehiculo, r.hh_inicio) for r in trip_stream.current_trips(spark, out).collect()}
+    assert latest == set(before)
 
 
 def test_feed_health_matches_batch_counts(spark, feed):
@@ -90,7 +147,7 @@ def test_feed_health_matches_batch_counts(spark, feed):
         _deliver(staging, inbox, i)
     work = tempfile.mkdtemp(prefix="health-")
     query = stream.start_feed_health(
-        stream.read_ping_stream(spark, inbox, 1, "*.parquet"), f"{work}/out", f"{work}/checkpoint", once=True
+        store.read_ping_stream(spark, inbox, 1, "*.parquet"), f"{work}/out", f"{work}/checkpoint", once=True
     )
     query.awaitTermination()
     got = stream.current_health(spark, f"{work}/out")
