@@ -49,3 +49,29 @@ def circle_cells(lon: Column, lat: Column, radio: Column) -> tuple[Column, Colum
     lon_cells = F.sequence(cell_of(lon - d_lon), cell_of(lon + d_lon))
     lat_cells = F.sequence(cell_of(lat - d_lat), cell_of(lat + d_lat))
     return lon_cells, lat_cells
+
+
+def local_metres(lon: Column, lat: Column, lon0: Column, lat0: Column) -> tuple[Column, Column]:
+    """Metres east and north of (lon0, lat0) on the plane that touches the ellipsoid there.
+
+    Geodesics a few kilometres long are straight lines on it to within a centimetre.
+    """
+    phi = F.radians(lat0)
+    sin_phi, cos_phi = F.sin(phi), F.cos(phi)
+    w = F.lit(1.0) - F.lit(WGS84_E2) * sin_phi * sin_phi
+    n = F.lit(WGS84_A) / F.sqrt(w)
+    m = F.lit(WGS84_A * (1 - WGS84_E2)) / F.pow(w, 1.5)
+    d_phi = F.radians(lat - lat0)
+    d_lambda = F.radians(lon - lon0)
+    east = n * d_lambda * (cos_phi - sin_phi * d_phi)
+    north = m * d_phi + n * sin_phi * cos_phi * d_lambda * d_lambda / 2
+    return east, north
+
+
+def distance_to_segment(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
+    """Distance of the plane's origin from the segment between two points."""
+    dx, dy = x2 - x1, y2 - y1
+    length2 = dx * dx + dy * dy
+    along = F.when(length2 > 0, -(x1 * dx + y1 * dy) / length2).otherwise(0.0)
+    along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
+    return F.hypot(x1 + along * dx, y1 + along * dy)

@@ -45,3 +45,8 @@ def weekday_flag(day: Column, flags: list[Column]) -> Column:
     # dayofweek: 1 = Sunday .. 7 = Saturday; reorder to Sunday-first.
     sunday_first = F.array(flags[6], *flags[:6])
     return F.element_at(sunday_first, F.dayofweek(day))
+
+
+def full_hour(time: str) -> Column:
+    """The full hour of a wall-clock time, whatever the session's time zone."""
+    return F.expr(f"{time} - make_dt_interval(0, 0, minute({time}), second({time}))")

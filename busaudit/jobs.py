@@ -13,8 +13,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busaudit.functions.windows import checkpoint_folder, materialize
-from busaudit.operators import batches, calendars, geofence, history, legacy, matching, reports, scoring, trips
+from busaudit.functions.windows import checkpoint_folder, materialize, small_table
+from busaudit.operators import (
+    batches,
+    calendars,
+    evidence,
+    geofence,
+    history,
+    legacy,
+    matching,
+    reports,
+    scoring,
+    tracks,
+    trips,
+)
 from busaudit.plans import refresh
 from busaudit.plans.stages import IndicatorStage, indicator_stage, trip_stage
 from busaudit.sources import sinks
@@ -22,7 +34,7 @@ from busaudit.streaming import pings as stream
 from busaudit.streaming import store
 from busaudit.streaming import trips as trip_stream
 from busaudit.rules import LEGACY
-from busaudit.schemas import PASSAGE_COLUMNS, TRIP_COLUMNS, TRIPS
+from busaudit.schemas import INDICATOR_COLUMNS, PASSAGE_COLUMNS, TRIP_COLUMNS, TRIPS
 from busaudit.sources.tables import Tables, read_gps
 
 
@@ -268,14 +280,17 @@ def unmatched_trips_job(spark: SparkSession, root: str) -> DataFrame:
     return _indicators(spark, root).extras
 
 
-def missed_departures_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _indicators(spark, root)
-    return matching.missed_slots(s.slots, s.matches).select(
+def _missed(stage: IndicatorStage) -> DataFrame:
+    return matching.missed_slots(stage.slots, stage.matches).select(
         "dataset_name", "id_it_ca", "id_contrato", "fe_fecha", "id_pc", "id_servicio", "id_sentido",
         "hh_control", "adelanto", "atraso",
     )
 
 
+def missed_departures_job(spark: SparkSession, root: str) -> DataFrame:
+    return _missed(_indicators(spark, root))
+
+
 def kpi_ledger_job(spark: SparkSession, root: str) -> DataFrame:
     return _indicators(spark, root).ledger.select(*scoring.LEDGER_COLUMNS)
 
@@ -289,6 +304,37 @@ def vehicle_weighted_scores_job(spark: SparkSession, root: str) -> DataFrame:
     return scoring.vehicle_weighted_scores(_indicators(spark, root).indicators)
 
 
+def contract_month_indicators_job(spark: SparkSession, root: str) -> DataFrame:
+    """Indicators of each contract's month, scored once over all its uploads."""
+    t = _tables(spark, root)
+    pings, pools = batches.pool_uploads(t.gps_pings, small_table(_scope(t), reliable=True))
+    pools = small_table(pools, reliable=True)
+    stage = trip_stage(t.with_gps(pings), scope=pools.drop("n_cargas"))
+    months = pools.select("dataset_name", F.col("fe_ini").alias("mes"), "n_cargas")
+    scored = indicator_stage(stage).indicators.join(months, "dataset_name")
+    return scored.select("id_contrato", "mes", "n_cargas", *INDICATOR_COLUMNS[3:])
+
+
+def missed_departure_evidence_job(spark: SparkSession, root: str) -> DataFrame:
+    stage = _all_batch_stage(spark, root)
+    scored = IndicatorStage(stage.tables, stage.stored, stage.all_batches, stage.rules)
+    traces = evidence.departure_traces(stage.rejected, stage.stored, scored.matches)
+    return evidence.missed_departure_evidence(_missed(scored), traces)
+
+
+# --- tracks between checkpoints ----------------------------------------------------------------
+
+
+def vehicle_kilometres_job(spark: SparkSession, root: str) -> DataFrame:
+    return tracks.vehicle_kilometres(geofence.ping_runs(read_gps(spark, root)), _stored_stage(spark, root).trips)
+
+
+def route_deviation_report_job(spark: SparkSession, root: str) -> DataFrame:
+    s = _stored_stage(spark, root)
+    lines = small_table(tracks.route_lines(s.calendar, s.tables.checkpoints))
+    return tracks.route_deviations(s.pings, s.trips, s.visits, lines)
+
+
 # --- derived reports -------------------------------------------------------------------------
 
 
@@ -344,6 +390,11 @@ def observed_headways_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.observed_headways(s.trips, s.matches)
 
 
+def excess_waiting_time_job(spark: SparkSession, root: str) -> DataFrame:
+    s = _indicators(spark, root)
+    return reports.excess_waiting_time(s.slots, s.trips)
+
+
 def trip_duration_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.trip_duration_quantiles(_stored_stage(spark, root).trips)
 
@@ -370,11 +421,12 @@ def cumulative_service_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _legacy_stage(spark: SparkSession, root: str):
-    return trip_stage(_tables(spark, root), rules=LEGACY)
+    """The older rules have no contract checks: a contract with exceptions only takes part."""
+    return trip_stage(_tables(spark, root), rules=LEGACY, validate=False)
 
 
 def legacy_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    s = trip_stage(_tables(spark, root), rules=LEGACY, validate=False)
+    s = _legacy_stage(spark, root)
     return legacy.legacy_trips(s.candidates, s.limits).select(*TRIP_COLUMNS)
 
 

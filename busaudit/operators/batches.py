@@ -113,6 +113,24 @@ def valid_batches(scope: DataFrame, base_plans: DataFrame, checkpoints: DataFram
     )
 
 
+def pool_uploads(gps_pings: DataFrame, scope: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Put all uploads of one contract and month together, as if they were one batch.
+
+    Returns the pooled pings and a scope with one row per pool, which also counts its
+    uploads (``n_cargas``). Pings that are equal but for their upload count once.
+    Uploads without a contract value are left out.
+    """
+    named = scope.where(F.col("id_contrato").isNotNull()).withColumn("_pool", F.concat_ws(" ", "fe_ini", "id_contrato"))
+    pools = named.groupBy(F.col("_pool").alias("dataset_name"), "id_contrato", "fe_ini", "fe_fin").agg(
+        F.lit(None).cast("string").alias("dataset_table_name"),
+        F.max("n_contratos").alias("n_contratos"),
+        F.count(F.lit(1)).alias("n_cargas"),
+    )
+    columns = [c for c in gps_pings.columns if c != "dataset_name"]
+    pooled = gps_pings.join(named.select("dataset_name", "_pool"), "dataset_name")
+    return pooled.select(F.col("_pool").alias("dataset_name"), *columns).distinct(), pools
+
+
 def gps_quality_profile(gps_pings: DataFrame) -> DataFrame:
     """Volume, repeats, missing and zero positions, out-of-period pings per batch."""
     distinct_rows = gps_pings.distinct().groupBy("dataset_name").agg(F.count(F.lit(1)).alias("_distinct"))

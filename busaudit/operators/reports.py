@@ -315,3 +315,49 @@ def rule_set_diff(production: DataFrame, legacy: DataFrame) -> DataFrame:
     only_prod = prod.join(old.select(*key), key, "left_anti")
     only_old = old.join(prod.select(*key), key, "left_anti")
     return only_prod.unionByName(only_old).select(*key, "kpi_cumplimiento_pc", "origen")
+
+
+def _waits(departures: DataFrame, kind: str) -> DataFrame:
+    """Intervals between successive departures by route and hour, and the mean wait they give.
+
+    A passenger who arrives at any moment waits for half of the interval, and long
+    intervals catch more passengers than short ones.
+    """
+    route_day = ["dataset_name", *ROUTE, "fe_fecha"]
+    before = F.lag("hora").over(Window.partitionBy(*route_day).orderBy("hora"))
+    minutes = F.timestamp_diff("MICROSECOND", before, F.col("hora")) / F.lit(60_000_000.0)
+    return (
+        departures.distinct()
+        .select("dataset_name", *ROUTE, minutes.alias("_m"), F.hour(F.col("hora")).alias("_hour"))
+        .where(F.col("_m").isNotNull())
+        .groupBy("dataset_name", *ROUTE, F.col("_hour").alias("hora"))
+        .agg(
+            F.count(F.lit(1)).alias(f"n_{kind}s"),
+            (F.sum(F.col("_m") * F.col("_m")) / (2 * F.sum("_m"))).alias("_wait"),
+        )
+    )
+
+
+def excess_waiting_time(slots: DataFrame, trips: DataFrame) -> DataFrame:
+    """How much longer passengers wait than the timetable promises, per route and hour.
+
+    Compares the intervals between operating slots with those between the starts of
+    stored trips. An interval belongs to the hour of its later departure and never
+    crosses midnight.
+    """
+    planned = slots.where(F.col("operacion_programada") == 1).select(
+        "dataset_name", *ROUTE, "fe_fecha", F.col("hh_control").alias("hora")
+    )
+    driven = trips.select("dataset_name", *ROUTE, F.to_date("hh_inicio").alias("fe_fecha"), F.col("hh_inicio").alias("hora"))
+    keys = ["dataset_name", *ROUTE, "hora"]
+    both = _waits(planned, "programado").withColumnRenamed("_wait", "espera_programada").join(
+        _waits(driven, "observado").withColumnRenamed("_wait", "espera_observada"), keys, "full"
+    )
+    return both.select(
+        *keys,
+        F.coalesce("n_programados", F.lit(0)).alias("n_programados"),
+        "espera_programada",
+        F.coalesce("n_observados", F.lit(0)).alias("n_observados"),
+        "espera_observada",
+        (F.col("espera_observada") - F.col("espera_programada")).alias("exceso"),
+    )

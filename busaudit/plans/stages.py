@@ -116,6 +116,14 @@ class TripStage:
         """Stored trips: one row per kept trip."""
         return materialize(trips.resolve_trips(self.flagged).select(*TRIP_COLUMNS))
 
+    @cached_property
+    def stored(self) -> DataFrame:
+        """Trips without those of batches that fail the contract checks, which are never stored."""
+        if self.validate:
+            return self.trips
+        valid = batches.valid_batches(self.all_batches, self.tables.base_plans, self.tables.checkpoints)
+        return self.trips.join(valid.select("dataset_name"), "dataset_name", "left_semi")
+
     @cached_property
     def passages(self) -> DataFrame:
         return trips.passage_matrix(self.trips, self.ordinals, self.visits)
@@ -124,10 +132,7 @@ class TripStage:
     def rejected(self) -> DataFrame:
         orphan = self.candidates.select("dataset_name", "id_vehiculo", "id_expedicion", F.col("basura").alias("_orphan"))
         flagged = self.flagged.join(orphan, ["dataset_name", "id_vehiculo", "id_expedicion"])
-        # Trips of batches that fail the contract checks are never stored.
-        valid = batches.valid_batches(self.all_batches, self.tables.base_plans, self.tables.checkpoints)
-        stored = self.trips.join(valid.select("dataset_name"), "dataset_name", "left_semi")
-        lost = trips.rejection_reason(flagged, self.limits, stored, self.rules)
+        lost = trips.rejection_reason(flagged, self.limits, self.stored, self.rules)
         return lost.select(*TRIP_COLUMNS, "basura", "motivo")
 
     @cached_property

@@ -12,12 +12,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
 from busaudit.functions.geo import cell_of, ellipsoid_distance
+from busaudit.functions.timeutil import full_hour
 from busaudit.functions.windows import small_table
 from busaudit.operators import batches, calendars, geofence
 from busaudit.plans.stages import TripStage
@@ -94,13 +95,8 @@ def current_hits(spark: SparkSession, out: str) -> DataFrame:
 # --- feed health ---------------------------------------------------------------------------
 
 
-def _hour_of(time: str) -> Column:
-    """The full hour of a wall-clock time, whatever the session's time zone."""
-    return F.expr(f"{time} - make_dt_interval(0, 0, minute({time}), second({time}))")
-
-
 def _with_hour(pings: DataFrame) -> DataFrame:
-    return pings.withColumns({"id_vehiculo": F.col("ppu"), "hora": _hour_of("gps_fecha_hora_chile")})
+    return pings.withColumns({"id_vehiculo": F.col("ppu"), "hora": full_hour("gps_fecha_hora_chile")})
 
 
 def feed_health(pings: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from busaudit.functions.timeutil import full_hour
 from busaudit.operators import legacy, matching
 from busaudit.plans.stages import indicator_stage, trip_stage
 from busaudit.rules import LEGACY
-from busaudit.streaming import pings as stream
 
 from conftest import d, make_tables, ts
 
@@ -52,6 +52,6 @@ def test_feed_hours_ignore_the_session_time_zone(spark):
     try:
         # Clocks in Santiago went from 00:00 to 01:00 that night.
         given = spark.createDataFrame([(ts("2025-09-07T00:30:15"),)], "t timestamp_ntz")
-        assert given.select(stream._hour_of("t")).first()[0] == ts("2025-09-07T00:00:00")
+        assert given.select(full_hour("t")).first()[0] == ts("2025-09-07T00:00:00")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
