@@ -28,7 +28,7 @@ from busaudit.operators import (
     trips,
 )
 from busaudit.plans import refresh
-from busaudit.plans.stages import IndicatorStage, indicator_stage, trip_stage
+from busaudit.plans.stages import IndicatorStage, indicator_stage, rule_quirk_effects, trip_stage
 from busaudit.sources import sinks
 from busaudit.streaming import pings as stream
 from busaudit.streaming import store
@@ -322,6 +322,10 @@ def missed_departure_evidence_job(spark: SparkSession, root: str) -> DataFrame:
     return evidence.missed_departure_evidence(_missed(scored), traces)
 
 
+def rule_quirk_effects_job(spark: SparkSession, root: str) -> DataFrame:
+    return rule_quirk_effects(_stored_stage(spark, root))
+
+
 # --- tracks between checkpoints ----------------------------------------------------------------
 
 

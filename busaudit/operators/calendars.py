@@ -123,13 +123,18 @@ def route_ordinals(calendar: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return sets.join(ordinals, ["id_contrato", "id_pc"]).select("dataset_name", *ROUTE, "n_pc")
 
 
-def route_time_limits(calendar: DataFrame, timetables: DataFrame) -> DataFrame:
+def route_time_limits(calendar: DataFrame, timetables: DataFrame, by_plan: bool = False) -> DataFrame:
     """Travel-time limit per batch and route used to reject over-long trips.
 
     The largest limit of the line and direction over all of the contract's
     timetable rows, active version or not, repeated for each checkpoint set in
-    force on a day with a timetable version.
+    force on a day with a timetable version. ``by_plan`` counts only the timetable
+    versions in force together with the checkpoint set.
     """
+    if by_plan:
+        plans = calendar.select("dataset_name", "id_contrato", "id_it", "id_pc").distinct()
+        limits = timetables.groupBy("id_contrato", "id_it", "id_servicio", "id_sentido").agg(F.max("t_max").alias("t_max"))
+        return plans.join(limits, ["id_contrato", "id_it"]).groupBy("dataset_name", *ROUTE).agg(F.max("t_max").alias("t_max"))
     sets = calendar.where(F.col("id_it").isNotNull()).select("dataset_name", "id_contrato", "id_pc").distinct()
     limits = timetables.groupBy("id_contrato", "id_servicio", "id_sentido").agg(F.max("t_max").alias("t_max"))
     return sets.join(limits, "id_contrato").select("dataset_name", *ROUTE, "t_max")
@@ -202,16 +207,18 @@ def timetable_calendar(calendar: DataFrame, timetables: DataFrame) -> DataFrame:
     )
 
 
-def fleet_calendar(calendar: DataFrame, rosters: DataFrame) -> DataFrame:
+def fleet_calendar(calendar: DataFrame, rosters: DataFrame, distinct: bool = False) -> DataFrame:
     """Vehicles authorised per batch, date, checkpoint set and line.
 
-    A calendar row with no roster rows yields one row with null line and plate.
+    A calendar row with no roster rows yields one row with null line and plate. With
+    ``distinct`` a vehicle counts once, however many roster rows or plans list it.
     """
     cal = calendar.alias("c")
     ve = rosters.alias("v")
-    return cal.join(
+    fleet = cal.join(
         ve, (F.col("c.id_contrato") == F.col("v.id_contrato")) & (F.col("c.id_ve") == F.col("v.id_ve")), "left"
     ).select("c.dataset_name", "c.id_contrato", "c.fe_fecha", "c.id_po", "c.id_pc", "c.id_ve", "v.id_servicio", "v.id_vehiculo")
+    return fleet.dropDuplicates(["dataset_name", "fe_fecha", "id_pc", "id_servicio", "id_vehiculo"]) if distinct else fleet
 
 
 def service_day_profile(slots: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from busaudit.functions.geo import cell_of, circle_cells, ellipsoid_distance
 from busaudit.functions.windows import small_table
 from busaudit.operators.calendars import ROUTE, checkpoint_sets_in_force, route_circles
+from busaudit.rules import PRODUCTION, Rules
 
 VEHICLE = ["dataset_name", "id_vehiculo"]
 TRACK = [*VEHICLE, *ROUTE]
@@ -152,18 +153,18 @@ def by_vehicle(df: DataFrame) -> DataFrame:
     return df.repartition(*VEHICLE)
 
 
-def _state(gid: Column, prev: Column, nxt: Column) -> Column:
+def _state(gid: Column, prev: Column, nxt: Column, rules: Rules) -> Column:
     """Visit state of one in-circle ping from the numbers of its neighbouring hits."""
     enters = prev.isNull() | (prev < gid - 1)
     leaves = nxt.isNull() | (nxt > gid + 1)
-    # A circle with a single hit counts as entered and never left.
-    only = prev.isNull() & nxt.isNull()
+    # A circle with a single hit counts as entered and never left, unless corrected.
+    only = prev.isNull() & nxt.isNull() & F.lit(not rules.lone_ping_exits)
     return (
         F.when(enters & leaves & ~only, 11).when(enters, 1).when(leaves, -1).otherwise(0).cast("int")
     )
 
 
-def _run_states(hits: DataFrame) -> DataFrame:
+def _run_states(hits: DataFrame, rules: Rules) -> DataFrame:
     """States of the first (``_first``) and last (``_last``) ping of each run of hits.
 
     Pings inside a run of identical pings are consecutive, so only the run's
@@ -179,13 +180,13 @@ def _run_states(hits: DataFrame) -> DataFrame:
     single = _copies(hits) == 1
     return hits.withColumns(
         {
-            "_first": _state(first, prev_end, F.when(single, next_start).otherwise(first + 1)),
-            "_last": _state(last, F.when(single, prev_end).otherwise(last - 1), next_start),
+            "_first": _state(first, prev_end, F.when(single, next_start).otherwise(first + 1), rules),
+            "_last": _state(last, F.when(single, prev_end).otherwise(last - 1), next_start, rules),
         }
     )
 
 
-def fence_transitions(hits: DataFrame) -> DataFrame:
+def fence_transitions(hits: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
     """Mark each in-circle ping as entering (1), inside (0), leaving (-1) or a lone visit (11).
 
     A visit is a run of consecutive ``id_gps`` within one vehicle, route and
@@ -194,7 +195,7 @@ def fence_transitions(hits: DataFrame) -> DataFrame:
     """
     last_pos = _copies(hits) - 1
     state = F.when(F.col("_pos") == 0, F.col("_first")).when(F.col("_pos") == last_pos, F.col("_last")).otherwise(0)
-    return expand_runs(_run_states(hits), state.cast("int")).drop("_first", "_last")
+    return expand_runs(_run_states(hits, rules), state.cast("int")).drop("_first", "_last")
 
 
 def passage_events(states: DataFrame) -> DataFrame:
@@ -205,7 +206,7 @@ def passage_events(states: DataFrame) -> DataFrame:
     )
 
 
-def passage_runs(hits: DataFrame) -> DataFrame:
+def passage_runs(hits: DataFrame, rules: Rules = PRODUCTION) -> DataFrame:
     """``passage_events`` computed on runs of hits, without expanding them.
 
     A run yields at most one event: at the origin only its last ping can be
@@ -214,7 +215,7 @@ def passage_runs(hits: DataFrame) -> DataFrame:
     if the runs had been expanded.
     """
     origin = F.col("n_pc") == 1
-    events = _run_states(hits).select(
+    events = _run_states(hits, rules).select(
         "dataset_name",
         "id_vehiculo",
         F.when(origin, F.col("id_gps") + _copies(hits) - 1).otherwise(F.col("id_gps")).alias("id_gps"),

@@ -9,7 +9,7 @@ executed until a frame is written or collected.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -63,7 +63,7 @@ class TripStage:
 
     @cached_property
     def limits(self) -> DataFrame:
-        return small_table(calendars.route_time_limits(self.calendar, self.tables.timetables))
+        return small_table(calendars.route_time_limits(self.calendar, self.tables.timetables, self.rules.limits_by_plan))
 
     @cached_property
     def pings(self) -> DataFrame:
@@ -81,11 +81,11 @@ class TripStage:
     @cached_property
     def states(self) -> DataFrame:
         """Visit state of every in-circle ping, one row per ping."""
-        return geofence.fence_transitions(self.hits)
+        return geofence.fence_transitions(self.hits, self.rules)
 
     @cached_property
     def events(self) -> DataFrame:
-        return geofence.debounce_events(geofence.passage_runs(self.hits))
+        return geofence.debounce_events(geofence.passage_runs(self.hits, self.rules))
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -164,7 +164,7 @@ class IndicatorStage:
 
     @cached_property
     def fleet(self) -> DataFrame:
-        return calendars.fleet_calendar(self.calendar, self.tables.rosters)
+        return calendars.fleet_calendar(self.calendar, self.tables.rosters, self.rules.distinct_roster)
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -202,3 +202,60 @@ def trip_stage(
 
 def indicator_stage(stage: TripStage) -> IndicatorStage:
     return IndicatorStage(stage.tables, stage.trips, stage.all_batches, stage.rules)
+
+
+# --- corrected rules -----------------------------------------------------------------
+
+#: Steps of stage one in order, up to the stored trips.
+TRIP_STEPS = (
+    "all_batches", "scope", "calendar", "ordinals", "terminals", "pings", "hits", "events", "segments", "trimmed",
+    "visits", "candidates", "limits", "flagged", "trips",
+)
+#: The first of these steps that each correction changes; None if it leaves trips alone.
+CORRECTIONS = {
+    "lone_ping_exits": "events",
+    "flag_first_orphan": "segments",
+    "limits_by_plan": "limits",
+    "distinct_roster": None,
+}
+
+
+def corrected(stage: TripStage, correction: str) -> TripStage:
+    """The stage with one rule corrected; it takes over all steps before the change."""
+    other = replace(stage, rules=replace(stage.rules, **{correction: True}))
+    change = CORRECTIONS[correction]
+    for step in TRIP_STEPS[: TRIP_STEPS.index(change) if change else None]:
+        other.__dict__[step] = getattr(stage, step)
+    return other
+
+
+def _outcome(stage: TripStage, slots: DataFrame) -> DataFrame:
+    """Trips, indicator rows and rows that pass the month score, per batch."""
+    scored = indicator_stage(stage)
+    scored.__dict__["slots"] = slots
+    passed = F.count_if(F.col("kpi_cumplimiento_mes") == 1)
+    rows = scored.indicators.groupBy("dataset_name").agg(F.count(F.lit(1)).alias("indicadores"), passed.alias("cumplen_mes"))
+    return stage.trip_counts.withColumnRenamed("n_trips", "viajes").join(rows, "dataset_name", "full")
+
+
+def rule_quirk_effects(stage: TripStage) -> DataFrame:
+    """What correcting each known quirk alone changes in every batch.
+
+    The pings are read and joined to the circles once. Each correction then repeats
+    only the steps from its own rule on.
+    """
+    stage.__dict__["hits"] = materialize(stage.hits)
+    slots = materialize(indicator_stage(stage).slots)
+    counts = ["viajes", "indicadores", "cumplen_mes"]
+    production = materialize(_outcome(stage, slots))
+    rows = None
+    for correction in CORRECTIONS:
+        other = _outcome(corrected(stage, correction), slots).withColumnsRenamed({c: f"{c}_corregido" for c in counts})
+        both = (
+            stage.all_batches.select("dataset_name", F.lit(correction).alias("regla"))
+            .join(production, "dataset_name", "left")
+            .join(other, "dataset_name", "left")
+        )
+        rows = both if rows is None else rows.unionByName(both)
+    shown = [name for c in counts for name in (c, f"{c}_corregido")]
+    return rows.select("dataset_name", "regla", *[F.coalesce(c, F.lit(0)).alias(c) for c in shown])

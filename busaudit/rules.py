@@ -34,6 +34,18 @@ class Rules:
     extra_roster_by_timestamp: bool = True
     # Extra trips get punctuality 0; True gives them null punctuality.
     extra_ith_null: bool = False
+    # A vehicle's only ping in a circle counts as entering, so it never leaves the
+    # origin. True counts it as a visit that enters and leaves.
+    lone_ping_exits: bool = False
+    # Events before a vehicle's first trip start form a trip that is no orphan. True
+    # flags it as one.
+    flag_first_orphan: bool = False
+    # A route's time limit is the largest of all the contract's timetables. True
+    # looks only at those in force together with the route's checkpoint set.
+    limits_by_plan: bool = False
+    # A vehicle listed several times on a roster repeats its indicator rows. True
+    # counts each authorised vehicle once.
+    distinct_roster: bool = False
 
 
 PRODUCTION = Rules()
