@@ -27,7 +27,7 @@ from busaudit.operators import (
     tracks,
     trips,
 )
-from busaudit.plans import refresh
+from busaudit.plans import refresh, reporting
 from busaudit.plans.stages import IndicatorStage, indicator_stage, rule_quirk_effects, trip_stage
 from busaudit.sources import sinks
 from busaudit.streaming import pings as stream
@@ -355,6 +355,11 @@ def report_backfill_job(spark: SparkSession, root: str, out: str | None = None)
     return refresh.backfill_reports(_tables(spark, root), _outputs(spark, out))
 
 
+def derive_reports_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Derive the registered reports for the batches that need them; returns their outcomes."""
+    return reporting.derive_reports(_tables(spark, root), _outputs(spark, out))
+
+
 def contract_month_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.contract_month_scorecard(_indicators(spark, root).indicators)
 

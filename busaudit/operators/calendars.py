@@ -161,9 +161,9 @@ def timetable_calendar(calendar: DataFrame, timetables: DataFrame) -> DataFrame:
     """Dated departure slots: origin timetable rows of the plan in force.
 
     ``operacion_programada`` is the weekday's flag; non-operating slots stay.
-    ``id_it_ca`` numbers the slots of each batch in a fixed total order. The
-    numbering window is per batch; its input is the small dated timetable,
-    not GPS data.
+    ``id_it_ca`` numbers the slots of each batch in a fixed total order that begins
+    with the date: each day is numbered by itself and shifted by the count of the
+    batch's earlier days, so no task sorts a whole batch.
     """
     origin = timetables.where(F.col("n_pc") == 1)
     cal = calendar.alias("c")
@@ -187,7 +187,13 @@ def timetable_calendar(calendar: DataFrame, timetables: DataFrame) -> DataFrame:
         weekday_flag(F.col("c.fe_fecha"), [F.col(f"t.{d}") for d in WEEKDAYS]).alias("operacion_programada"),
     )
     order = [F.col(c).asc_nulls_last() for c in SLOT_ORDER]
-    numbered = slots.withColumn("id_it_ca", F.row_number().over(Window.partitionBy("dataset_name").orderBy(*order)).cast("long"))
+    day = ["dataset_name", "fe_fecha"]
+    numbered = slots.withColumn("_n", F.row_number().over(Window.partitionBy(*day).orderBy(*order)))
+    earlier = Window.partitionBy("dataset_name").orderBy("fe_fecha").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.groupBy(*day).agg(F.max("_n").alias("_count")).select(
+        *day, F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_offset")
+    )
+    numbered = numbered.join(offsets, day).withColumn("id_it_ca", (F.col("_offset") + F.col("_n")).cast("long"))
     return numbered.select(
         "dataset_name",
         "id_it_ca",

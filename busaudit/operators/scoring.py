@@ -51,7 +51,7 @@ def kpi_ledger(
     rules: Rules = PRODUCTION,
 ) -> DataFrame:
     """Served slots, missed slots and extra trips with their unscored KPIs."""
-    slot_cols = slots.select(
+    slot_cols = [
         "dataset_name",
         "id_it_ca",
         F.col("id_contrato").alias("s_contrato"),
@@ -62,13 +62,13 @@ def kpi_ledger(
         F.col("t_max").alias("s_t_max"),
         "adelanto",
         "atraso",
-    )
+    ]
     trip_cols = trips.select(
         "dataset_name", "id_vehiculo", "id_expedicion", *[F.col(c).alias(f"t_{c}") for c in _TRIP_FIELDS]
     )
     served = (
         matches.select("dataset_name", "id_it_ca", "id_vehiculo", "id_expedicion")
-        .join(slot_cols, ["dataset_name", "id_it_ca"])
+        .join(slots.select(*slot_cols), ["dataset_name", "id_it_ca"])
         .join(trip_cols, ["dataset_name", "id_vehiculo", "id_expedicion"])
         .withColumns(
             {
@@ -82,8 +82,7 @@ def kpi_ledger(
     missed = (
         slots.where(F.col("operacion_programada") == 1)
         .join(matches.select("dataset_name", "id_it_ca"), ["dataset_name", "id_it_ca"], "left_anti")
-        .select("dataset_name", "id_it_ca")
-        .join(slot_cols, ["dataset_name", "id_it_ca"])
+        .select(*slot_cols)
         .withColumns(
             {
                 "id_vehiculo": _null("string"),

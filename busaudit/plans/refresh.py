@@ -40,9 +40,12 @@ class OutputPaths:
     def indicators(self) -> str:
         return f"{self.root}/indicators"
 
+    def report(self, name: str) -> str:
+        return f"{self.root}/reports/{name}"
+
     @property
     def monthly_report(self) -> str:
-        return f"{self.root}/monthly_report"
+        return self.report("monthly_compliance_report")
 
     @property
     def history(self) -> str:
@@ -204,22 +207,22 @@ def _outcomes(tables: Tables, out: OutputPaths, full: DataFrame, retry: DataFram
     return status.join(full, "dataset_name", "left_semi").unionByName(second)
 
 
-def _indicator_retries(tables: Tables, prefix: str) -> DataFrame:
-    stages = history.pending_stages(tables.batch_manifest, tables.run_history, prefix)
-    names = stages.where(F.col("query_id") == history.INDICATOR_STAGE).select("dataset_name").distinct()
-    return small_table(names, reliable=True)
+def _retries(tables: Tables, prefix: str, stages: str = "true") -> DataFrame:
+    """Batches that need no full run but have a failed later stage among ``stages``."""
+    failed = history.pending_stages(tables.batch_manifest, tables.run_history, prefix).where(stages)
+    return small_table(failed.select("dataset_name").distinct(), reliable=True)
 
 
 def refresh(tables: Tables, out: OutputPaths, rules: Rules = PRODUCTION, prefix: str = "MTT") -> DataFrame:
     """Run one incremental pass and return the run history after it.
 
-    Processes new, re-uploaded and failed batches, and retries failed indicator
-    stages. A second pass selects only the batches that failed again.
+    Processes new, re-uploaded and failed batches, and scores those again in which
+    only a later stage failed, be it the scoring or a report. A second pass selects only the batches that failed again.
     """
     tables = with_stored_history(tables, out)
     pending = history.pending_batches(tables.batch_manifest, tables.run_history, prefix)
     full = small_table(pending.select("dataset_name"), reliable=True)
-    retry = _indicator_retries(tables, prefix)
+    retry = _retries(tables, prefix)
     scored = _run(tables, out, full, retry, rules)
     spark = tables.gps_pings.sparkSession
     indicators = sinks.read_batches(spark, out.indicators, INDICATORS).join(scored, "dataset_name", "left_semi")
@@ -234,7 +237,7 @@ def retry_indicators(tables: Tables, out: OutputPaths, rules: Rules = PRODUCTION
     Stored trips and passages stay as they are.
     """
     tables = with_stored_history(tables, out)
-    retry = _indicator_retries(tables, prefix)
+    retry = _retries(tables, prefix, f"query_id = {history.INDICATOR_STAGE}")
     none = retry.limit(0)
     _run(tables, out, none, retry, rules)
     record(tables, _outcomes(tables, out, none, retry), out)

@@ -160,7 +160,8 @@ class IndicatorStage:
 
     @cached_property
     def slots(self) -> DataFrame:
-        return calendars.timetable_calendar(self.calendar, self.tables.timetables)
+        """Dated departures, checkpointed: matching, day profile and ledger all read them."""
+        return materialize(calendars.timetable_calendar(self.calendar, self.tables.timetables))
 
     @cached_property
     def fleet(self) -> DataFrame:
@@ -245,7 +246,7 @@ def rule_quirk_effects(stage: TripStage) -> DataFrame:
     only the steps from its own rule on.
     """
     stage.__dict__["hits"] = materialize(stage.hits)
-    slots = materialize(indicator_stage(stage).slots)
+    slots = indicator_stage(stage).slots
     counts = ["viajes", "indicadores", "cumplen_mes"]
     production = materialize(_outcome(stage, slots))
     rows = None

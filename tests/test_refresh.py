@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from busaudit.plans import refresh
+from busaudit.plans import refresh, reporting
 from busaudit.schemas import MONTHLY_REPORT, RUN_HISTORY, TRIPS
 from busaudit.sources import sinks
 
@@ -110,3 +110,46 @@ def test_emptied_batches_lose_their_rows(spark, name):
     assert rows(sinks.read_batches(spark, path, table.schema)) == rows(table)
     sinks.write_batches(table.limit(0), path, table.where(F.col("n") < 3))
     assert rows(sinks.read_batches(spark, path, table.schema)) == rows(table.where("n = 3"))
+
+
+def test_each_report_is_derived_where_it_is_due(spark, tables, out):
+    def broken(indicators):
+        raise ValueError("no such column")
+
+    late = reporting.Report("late", 5, lambda i: i.where("hh_control > '08:30'").select("dataset_name", "hh_control"))
+    faulty = reporting.Report("faulty", 6, broken)
+    monthly = reporting.REPORTS[0]
+    other_upload = UPLOADED.replace(year=UPLOADED.year - 1)
+    history = [
+        (GOOD, "t", "q", 3, "Success", "", other_upload),
+        (GOOD, "t", "q", 3, "Success", "", other_upload),
+        (GOOD, "t", "q", 5, "Failure", "", UPLOADED),
+        (GOOD, "t", "q", 1, "Success", "kept", UPLOADED),
+    ]
+    given = replace(tables, run_history=spark.createDataFrame(history, RUN_HISTORY))
+    # Made up for the test: the failing batch has report rows of an earlier run.
+    sinks.write_batches(spark.createDataFrame([(EMPTY, "07:00:00")], "dataset_name string, hh_control string"), out.report("late"))
+    found = reporting.derive_reports(given, out, (monthly, late, faulty)).collect()
+    assert {(r.query_id, r.causa, r.status, r.filas) for r in found if r.dataset_name == GOOD} == {
+        (3, "antiguo", "Success", 1), (5, "fallo", "Success", 1), (6, "nuevo", "Failure", 0)
+    }
+    assert {(r.causa, r.status) for r in found if r.dataset_name != GOOD} == {("nuevo", "Failure")}
+    schema = spark.createDataFrame([], "hh_control string, dataset_name string").schema
+    assert {tuple(r) for r in sinks.read_batches(spark, out.report("late"), schema).collect()} == {
+        ("09:00:00", GOOD), ("07:00:00", EMPTY)
+    }
+    recorded = sinks.read_history(spark, out.history).collect()
+    assert len(recorded) == len({(r.dataset_name, r.query_id) for r in recorded}) == 10
+    assert [r.query_output_info for r in recorded if r.query_id == 1] == ["kept"]
+    assert "no such column" in next(r.query_output_info for r in recorded if r.query_id == 6 and r.dataset_name == GOOD)
+    again = reporting.derive_reports(given, out, (monthly, late, faulty)).collect()
+    assert {(r.dataset_name, r.query_id, r.causa) for r in again} == {
+        (r.dataset_name, r.query_id, "fallo") for r in found if r.status == "Failure"
+    }
+
+
+def test_refresh_scores_batches_whose_report_failed(spark, tables, out):
+    history = [(GOOD, "t", "q", stage, status, "", UPLOADED) for stage, status in [(1, "Success"), (3, "Failure")]]
+    given = replace(tables, run_history=spark.createDataFrame(history, RUN_HISTORY))
+    outcome = {(r.dataset_name, r.query_id): r.status for r in refresh.refresh(given, out).collect()}
+    assert outcome[GOOD, 2] == "Success" and outcome[GOOD, 3] == "Failure"
