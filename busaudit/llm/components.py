@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from busaudit.llm.storage import stored
+from busaudit.llm.storage import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest neighbour is an aggregate that is joined back.
     """
     ends = [F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")]
-    edges = stored(links.where("a != b").select(*ends).distinct())
+    edges = written(links.where("a != b").select(*ends).distinct())
     state = None
     while True:
         both = edges.union(edges.select("high", "low")).toDF("node", "other")
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         hung = hung.where("low != high").distinct()
         roots = hung.groupBy("high").agg(F.min("low").alias("root"))
         lower = hung.join(roots, "high").where("low != root").select(F.col("root").alias("low"), F.col("low").alias("high"))
-        edges = stored(lower.union(roots.select("root", "high")).distinct())
+        edges = written(lower.union(roots.select("root", "high")).distinct())
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("low", "high"))).first()
         if now == state:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))

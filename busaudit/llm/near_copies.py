@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from busaudit.llm import wordhash
 from busaudit.llm.components import connected_components
-from busaudit.llm.storage import stored
+from busaudit.llm.storage import written
 
 SHINGLE_WORDS = 5
 #: Smallest similarity of linked sets, in percent of their union.
@@ -171,16 +171,16 @@ def _linked(pairs: DataFrame, rows: DataFrame, leaders: DataFrame) -> DataFrame:
 
     Sets are made anew, from one text for each set that a pair names.
     """
-    pairs = stored(pairs)
+    pairs = written(pairs)
     named = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    wanted = stored(leaders.join(named, "set", "left_semi").select("id"))
+    wanted = written(leaders.join(named, "set", "left_semi").select("id"))
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     texts = rows.join(wanted, "id", "left_semi").select("text")
-    sets = stored(texts.mapInArrow(_whole_sets, "set long, shingles binary").dropDuplicates(["set"]))
+    sets = written(texts.mapInArrow(_whole_sets, "set long, shingles binary").dropDuplicates(["set"]))
     similar = F.arrow_udf(_similar, "boolean")
     with_a = pairs.join(sets.toDF("a", "set_a"), "a")
-    return stored(with_a.join(sets.toDF("b", "set_b"), "b").where(similar("set_a", "set_b")).select("a", "b"))
+    return written(with_a.join(sets.toDF("b", "set_b"), "b").where(similar("set_a", "set_b")).select("a", "b"))
 
 
 class CountTree:
@@ -291,13 +291,13 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     every = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     rows = every.where("id is not null")
     order = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(rows))
-    described = stored(every.mapInArrow(_describe, "id long, size long, set long, point binary"))
+    described = written(every.mapInArrow(_describe, "id long, size long, set long, point binary"))
     sets = described.where("size > 0 and id is not null").groupBy("set")
     sets = sets.agg(F.min("id").alias("id"), F.first("point").alias("point"))
     leaders, points = sets.select("set", "id"), sets.select("set", "point")
-    keys = rows.select("text").mapInArrow(_first_shingles(order), "key long, set long")
+    keys = written(rows.select("text").mapInArrow(_first_shingles(order), "key long, set long"))
     shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("n"))
-    meetings = stored(keys.join(shared.where("low < high").select("key", "n"), "key").distinct())
+    meetings = written(keys.join(shared.where("low < high").select("key", "n"), "key").distinct())
     # The set that meets most others is the likeliest original of their copies.
     central = meetings.groupBy("set").agg(F.sum("n").alias("weight"))
     hubs = meetings.join(central, "set").groupBy("key").agg(F.max_by("set", F.struct("weight", "set")).alias("hub"))

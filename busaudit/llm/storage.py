@@ -21,12 +21,6 @@ def checkpoint_folder(df: DataFrame) -> str:
     return context.getCheckpointDir()
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Compute a frame once and keep it in the checkpoint folder."""
-    checkpoint_folder(df)
-    return df.checkpoint()
-
-
 def written(df: DataFrame) -> DataFrame:
     """Write a frame as Parquet to a new folder in the checkpoint folder and read it."""
     path = f"{checkpoint_folder(df)}/table-{uuid.uuid4().hex}"
