@@ -296,6 +296,8 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     sets = sets.agg(F.min("id").alias("id"), F.first("point").alias("point"))
     leaders, points = sets.select("set", "id"), sets.select("set", "point")
     keys = written(rows.select("text").mapInArrow(_first_shingles(order), "key long, set long"))
+    # Both readings of the keys share one shuffle.
+    keys = keys.repartition("key")
     shared = keys.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("n"))
     meetings = written(keys.join(shared.where("low < high").select("key", "n"), "key").distinct())
     # The set that meets most others is the likeliest original of their copies.
