@@ -18,6 +18,7 @@ from busaudit.operators import (
     batches,
     calendars,
     evidence,
+    fleet,
     geofence,
     history,
     legacy,
@@ -360,6 +361,15 @@ def derive_reports_job(spark: SparkSession, root: str, out: str | None = None) -
     return reporting.derive_reports(_tables(spark, root), _outputs(spark, out))
 
 
+def capped_compliance_job(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.capped_compliance(_indicators(spark, root).scored_ledger)
+
+
+def peak_fleet_job(spark: SparkSession, root: str) -> DataFrame:
+    s = _indicators(spark, root)
+    return fleet.peak_fleet(s.scope, s.slots, s.trips, s.fleet)
+
+
 def contract_month_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.contract_month_scorecard(_indicators(spark, root).indicators)
 

@@ -263,3 +263,41 @@ def vehicle_weighted_scores(indicators: DataFrame) -> DataFrame:
         capped("kpi_cumplimiento_dia"),
         capped("kpi_cumplimiento_horario"),
     )
+
+
+def capped_compliance(ledger: DataFrame) -> DataFrame:
+    """Share of programmed departures achieved per line and direction, by month, day and timetable.
+
+    Surplus trips of a day can't make up for departures missed on another:
+    a day's passing trips count up to that day's departures (``sobreoferta`` adds up
+    what is cut off), a month's up to the month's. An extra trip fills no scheduled
+    time, so it adds nothing to the timetable score. Each departure and each extra
+    trip counts once, however often a roster repeats it.
+    """
+    line = ["dataset_name", "id_servicio", "id_sentido"]
+    once = ledger.dropDuplicates(["dataset_name", "id_it_ca", "id_vehiculo", "id_expedicion"])
+    slot = F.col("id_it_ca").isNotNull()
+    days = once.groupBy(*line, "fe_fecha").agg(
+        F.max("id_contrato").alias("id_contrato"),
+        F.count_if(slot).alias("_slots"),
+        F.coalesce(F.sum(score_month()), F.lit(0)).alias("_month"),
+        F.coalesce(F.sum(score_day()), F.lit(0)).alias("_day"),
+        F.coalesce(F.sum(F.when(slot, score_timetable())), F.lit(0.0)).alias("_timetable"),
+    )
+    totals = days.groupBy(*line).agg(
+        F.max("id_contrato").alias("id_contrato"),
+        F.sum("_slots").alias("programadas"),
+        F.least(F.sum("_month"), F.sum("_slots")).alias("logradas_mes"),
+        F.sum(F.least("_day", "_slots")).alias("logradas_dia"),
+        F.sum("_timetable").alias("logradas_horario"),
+        F.sum(F.greatest(F.col("_day") - F.col("_slots"), F.lit(0))).alias("sobreoferta"),
+    )
+
+    def share(kind: str) -> Column:
+        achieved = F.when(F.col("programadas") > 0, F.col(f"logradas_{kind}") / F.col("programadas"))
+        return achieved.alias(f"cumplimiento_{kind}")
+
+    return totals.select(
+        "dataset_name", "id_contrato", *line[1:], "programadas", "logradas_mes", "logradas_dia", "logradas_horario",
+        "sobreoferta", share("mes"), share("dia"), share("horario"),
+    )

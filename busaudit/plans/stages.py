@@ -190,9 +190,14 @@ class IndicatorStage:
         )
 
     @cached_property
-    def indicators(self) -> DataFrame:
+    def scored_ledger(self) -> DataFrame:
+        """The ledger of batches with trips; only they are scored."""
         with_trips = self.trips.select("dataset_name").distinct()
-        return scoring.score_indicators(self.ledger.join(with_trips, "dataset_name", "left_semi"))
+        return self.ledger.join(with_trips, "dataset_name", "left_semi")
+
+    @cached_property
+    def indicators(self) -> DataFrame:
+        return scoring.score_indicators(self.scored_ledger)
 
 
 def trip_stage(
