@@ -334,6 +334,12 @@ def vehicle_kilometres_job(spark: SparkSession, root: str) -> DataFrame:
     return tracks.vehicle_kilometres(geofence.ping_runs(read_gps(spark, root)), _stored_stage(spark, root).trips)
 
 
+def skipped_checkpoint_evidence_job(spark: SparkSession, root: str) -> DataFrame:
+    s = _stored_stage(spark, root)
+    lines = small_table(tracks.route_lines(s.calendar, s.tables.checkpoints))
+    return tracks.skipped_checkpoint_evidence(s.pings, s.passages, lines)
+
+
 def route_deviation_report_job(spark: SparkSession, root: str) -> DataFrame:
     s = _stored_stage(spark, root)
     lines = small_table(tracks.route_lines(s.calendar, s.tables.checkpoints))

@@ -161,3 +161,67 @@ def route_deviations(
             F.min(F.when(later, F.struct("_gps", "n_pc")))["n_pc"].alias("n_pc_despues"),
         )
     )
+
+
+def skipped_stretches(passages: DataFrame) -> DataFrame:
+    """Checkpoints that a trip skipped on its way, with the nearest ones that it passed.
+
+    ``hh_inicio`` and ``hh_fin`` bound the time between those two passages.
+    """
+    order = Window.partitionBy(*TRIP).orderBy("n_pc")
+    passed = F.when(F.col("hh_pasada").isNotNull(), F.struct("n_pc", "hh_pasada"))
+    neighbours = {
+        "_before": F.last(passed, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1)),
+        "_after": F.first(passed, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing)),
+    }
+    skipped = passages.withColumns(neighbours).where(
+        F.col("hh_pasada").isNull() & F.col("_before").isNotNull() & F.col("_after").isNotNull()
+    )
+    return skipped.select(
+        *TRIP,
+        *ROUTE,
+        "n_pc",
+        F.col("_before.n_pc").alias("n_pc_antes"),
+        F.col("_after.n_pc").alias("n_pc_despues"),
+        F.least("_before.hh_pasada", "_after.hh_pasada").alias("hh_inicio"),
+        F.greatest("_before.hh_pasada", "_after.hh_pasada").alias("hh_fin"),
+    )
+
+
+def skipped_checkpoint_evidence(runs: DataFrame, passages: DataFrame, lines: DataFrame) -> DataFrame:
+    """Whether a bus really stayed away from the checkpoints that its trips skipped.
+
+    ``causa`` is 'dentro' if a ping between the passages before and after lies in the
+    circle, 'entre pings' if only the straight way between two pings touches it, and
+    'fuera' otherwise, with the metres that were missing. ``hueco_s`` is the longest
+    time without a ping.
+    """
+    stretches = skipped_stretches(passages).join(lines, ["dataset_name", *ROUTE])
+    circle = F.filter("linea", lambda c: c["n_pc"] == F.col("n_pc"))[0]
+    stretches = stretches.withColumn("_circle", circle).drop("linea")
+    keys = [*TRIP, "n_pc", *ROUTE, "n_pc_antes", "n_pc_despues"]
+    east, north = local_metres(F.col("lon"), F.col("lat"), F.col("_circle.lon"), F.col("_circle.lat"))
+    pings = pings_of_trips(located(runs), stretches).select(
+        *keys, "id_gps", "fechahora_local", F.col("_circle.radio").alias("_radius"), east.alias("_x"), north.alias("_y")
+    )
+    order = Window.partitionBy(*TRIP, "n_pc").orderBy("id_gps")
+    onward = {f"{c}_next": F.lead(c).over(order) for c in ("_x", "_y", "fechahora_local")}
+    way = distance_to_segment(F.col("_x"), F.col("_y"), F.coalesce("_x_next", "_x"), F.coalesce("_y_next", "_y"))
+    closest = (
+        pings.withColumns(onward)
+        .groupBy(*keys, "_radius")
+        .agg(
+            F.min(F.hypot("_x", "_y")).alias("_ping"),
+            F.min(way).alias("_way"),
+            F.coalesce(F.max(seconds_between(F.col("fechahora_local"), F.col("fechahora_local_next"))), F.lit(0)).alias("hueco_s"),
+        )
+    )
+    cause = (
+        F.when(F.col("_ping") <= F.col("_radius"), "dentro")
+        .when(F.col("_way") <= F.col("_radius"), "entre pings")
+        .otherwise("fuera")
+    )
+    outside = F.greatest(F.col("_way") - F.col("_radius"), F.lit(0.0))
+    return closest.select(
+        *keys, cause.alias("causa"), F.when(cause == "fuera", outside).otherwise(0.0).alias("metros_fuera"), "hueco_s"
+    )

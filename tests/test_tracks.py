@@ -114,6 +114,39 @@ def test_detours_match_distances_to_sampled_lines(tables, stage, pings):
         assert r.metros_max == pytest.approx(away, abs=0.5)
 
 
+def test_skipped_checkpoints_match_sampled_ways(tables, stage, pings):
+    lines = tracks.route_lines(stage.calendar, tables.checkpoints)
+    routes = {tuple(r[:4]): {c.n_pc: c for c in r.linea} for r in lines.collect()}
+    trips = collections.defaultdict(dict)
+    for p in stage.passages.collect():
+        trips[*(p[c] for c in (*TRIP, *ROUTE))][p.n_pc] = p.hh_pasada
+    share = np.linspace(0, 1, 400)
+    expected = {}
+    for key, passed in trips.items():
+        for n in (n for n, at in passed.items() if at is None):
+            before = max((k for k, at in passed.items() if at and k < n), default=None)
+            after = min((k for k, at in passed.items() if at and k > n), default=None)
+            if before is None or after is None:
+                continue
+            start, end = sorted((passed[before], passed[after]))
+            way = [p for p in pings[key[:2]] if start <= p.fechahora_local <= end]
+            c = routes[key[0], *key[3:]][n]
+            inside = min(float(metres(p.lon, p.lat, c.lon, c.lat)) for p in way) <= c.radio
+            near = min(
+                float(metres(c.lon, c.lat, a.lon + share * (b.lon - a.lon), a.lat + share * (b.lat - a.lat)).min())
+                for a, b in zip(way, way[1:] or way)
+            )
+            gap = max(((b.fechahora_local - a.fechahora_local).total_seconds() for a, b in zip(way, way[1:])), default=0)
+            cause = "dentro" if inside else "entre pings" if near <= c.radio else "fuera"
+            expected[*key[:3], n] = (before, after, cause, gap, near - c.radio if cause == "fuera" else 0)
+    found = tracks.skipped_checkpoint_evidence(stage.pings, stage.passages, lines).collect()
+    assert {(*(r[c] for c in TRIP), r.n_pc) for r in found} == set(expected) and found
+    for r in found:
+        before, after, cause, gap, away = expected[*(r[c] for c in TRIP), r.n_pc]
+        assert (r.n_pc_antes, r.n_pc_despues, r.causa, r.hueco_s) == (before, after, cause, gap)
+        assert r.metros_fuera == pytest.approx(away, abs=1, rel=0.01)
+
+
 def test_evidence_is_the_nearest_trace(stage):
     scored = IndicatorStage(stage.tables, stage.stored, stage.all_batches, stage.rules)
     missed = matching.missed_slots(scored.slots, scored.matches)
