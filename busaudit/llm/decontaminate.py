@@ -174,7 +174,8 @@ def _scan(windows):
                     spans = list(zip(old["starts"], old["ends"]))
                     spans += zip((starts[hits] - base).tolist(), (ends[hits] - base).tolist())
                     merged = _merge(spans)
-                    items = set(old["items"]).union(*([block.items[i] for i in owners[k]] for k in hits))
+                    owned = (block.items[i] for k in hits for i in owners[k])
+                    items = set(old["items"]).union(i for i in owned if i is not None)
                     old = {"starts": [s for s, _ in merged], "ends": [e for _, e in merged], "items": sorted(items)}
                 rows.append({"n_words": sizes[t], **{k: old[k] for k in ("starts", "ends", "items")}})
         return pa.array(rows, _HITS)
@@ -194,7 +195,7 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _blocks(items: DataFrame, item_id: str, text: str, block_items: int) -> Iterator[pd.DataFrame]:
     """The items in blocks of about ``block_items`` rows."""
-    rows = items.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text")).dropna()
+    rows = items.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text")).dropna(subset=["text"])
     parts = -(-rows.count() // block_items)
     for part in range(parts):
         yield rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toPandas()
@@ -219,8 +220,9 @@ def benchmark_hits(
     window (``starts``, ``ends``; sorted, apart from each other) and the
     ``items`` whose windows occur. Words are runs of letters, digits and
     characters outside ASCII, compared without regard to the case of A-Z. An
-    item shorter than the window is one window; one without words or with a
-    null id or text is never found. Null and empty documents have no words.
+    item shorter than the window is one window; one without words or text is
+    never found. The words of an item without an id are hit, but it is not
+    listed. Null and empty documents have no words.
     Repeated documents and items are treated each on its own.
     """
     out = docs.withColumn(into, F.lit(None).cast(_HITS_TYPE))

@@ -13,6 +13,7 @@ windows from the rests of many tasks, starting from their summed deficits.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import zlib
 from collections import deque
@@ -22,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ WAITING_TOKENS = 1 << 19
 TASKS_PER_REST = 64
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+WHOLE_FILE = "byte_bpe_50k.json"
 #: How the vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
@@ -67,10 +70,20 @@ def load_tokenizer(folder: str | None = None) -> tiktoken.Encoding:
     )
 
 
-def token_ids(tokenizer: tiktoken.Encoding, text: str | None) -> np.ndarray:
+@functools.cache
+def _slow_tokenizer(folder: str | None) -> tokenizers.Tokenizer:
+    """The same vocabulary in a slower form that takes any text."""
+    return tokenizers.Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], WHOLE_FILE))
+
+
+def token_ids(tokenizer: tiktoken.Encoding, text: str | None, folder: str | None = None) -> np.ndarray:
     """Ids of a text (null: none) and the closing id, as 32-bit numbers."""
     special = {END_OF_TEXT} if text and END_OF_TEXT in text else set()
-    ids = tokenizer.encode_to_numpy(text or "", allowed_special=special, disallowed_special=())
+    try:
+        ids = tokenizer.encode_to_numpy(text or "", allowed_special=special, disallowed_special=())
+    except ValueError:
+        # The pattern gives up on very long white space.
+        ids = _slow_tokenizer(folder).encode(text, add_special_tokens=False).ids
     return np.append(ids, END_ID).astype("<u4")
 
 
@@ -142,7 +155,7 @@ def _pack_documents(names: list[str | None], shares: np.ndarray, folder: str | N
         rows: list[tuple] = []
         for batch in batches:
             for doc_id, source, text in zip(*(column.to_pylist() for column in _narrow(batch))):
-                ids = token_ids(tokenizer, text)
+                ids = token_ids(tokenizer, text, folder)
                 packer.add(numbers.get(source, len(numbers)), doc_id, 0, ids, len(ids))
                 while packer.waiting > WAITING_TOKENS:
                     rows += [(*r, None, None, None) for r in _rows(packer.window(), sequence_id)]

@@ -67,7 +67,7 @@ def docs(spark, texts):
 
 def test_benchmark_words_match_a_search_of_every_window(spark, docs, texts):
     long = texts[5].split()
-    items = [(1, " ".join(long[60:75])), (2, "ONE"), (3, None), (4, "--"), (5, " ".join(long[70:90])), (None, "one")]
+    items = [(1, " ".join(long[60:75])), (2, "ONE"), (3, None), (4, "--"), (5, " ".join(long[70:90])), (None, "three")]
     table = spark.createDataFrame(items, "item_id long, text string")
     found = {
         r.doc_id: (r.hits.n_words, r.n_hit, set(r.hits["items"]))
@@ -80,11 +80,11 @@ def test_benchmark_words_match_a_search_of_every_window(spark, docs, texts):
         for item, passage in items:
             wanted = LETTER_WORD.findall(lower(passage))
             size = min(10, len(wanted))
-            windows = {tuple(wanted[k : k + size]) for k in range(len(wanted) - size + 1)} if size and item else set()
+            windows = {tuple(wanted[k : k + size]) for k in range(len(wanted) - size + 1)} if size else set()
             for k in range(len(words) - size + 1):
                 if tuple(words[k : k + size]) in windows:
                     hit.update(range(k, k + size))
-                    owners.add(str(item))
+                    owners |= {str(item)} - {"None"}
         assert found[doc_id] == (len(words), len(hit), owners)
 
 

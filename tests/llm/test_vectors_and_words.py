@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
 import pytest
-from busaudit.llm import fingerprints, spelling, whitening
+import tokenizers
+from busaudit.llm import fingerprints, packing, spelling, whitening
 from pyspark.sql import functions as F
 
 NAN, INFINITE = float("nan"), float("inf")
@@ -144,3 +146,13 @@ def test_words_are_counted_over_whole_texts(spark, monkeypatch):
     assert sum((spelling._words_of(t or "") for t in texts), spelling.Counter())["words"] == 8
     # A letter outside A-Z keeps its case.
     assert spelling._words_of("Über")["Über".replace("B", "b")] == 1
+
+
+@pytest.mark.parametrize("ending", ["", "word", "\nword", "  \n"])
+def test_very_long_white_space_has_the_ids_of_its_vocabulary(ending):
+    folder = os.environ["TOKENIZER_DIR"]
+    expected = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for size in (99_999, 100_001, 1_200_000):
+        text = "A first line." + " " * size + ending
+        ids = packing.token_ids(packing.load_tokenizer(), text)
+        assert ids[:-1].tolist() == expected.encode(text, add_special_tokens=False).ids
