@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: Cost of going against an element that names its role, such as ``nav``.
 ROLE_COST = 40.0
+#: Cost of going against a name that may as well be the subject of an article.
+DOUBT_COST = 1.5
 ADJACENT_COST = 1.0
 SIBLING_COST = 1.0
 
@@ -46,6 +49,10 @@ BOILERPLATE_NAMES = re.compile(
     r"breadcrumbs?|footer|masthead|toolbar|pager|pagination|share|sharing|social|related|recommended|newsletter|"
     r"subscribe|signup|login|search|complementary|contentinfo|copyright|disclaimer|legal|alert)(?![a-z])"
 )
+#: Names made of these words and others may belong to articles, as in ``legal-review``.
+DOUBTFUL_NAMES = re.compile(r"(?<![a-z])(?:review|legal|social|search|alert|copyright|disclaimer)(?![a-z])")
+#: Names that say what a page has or allows, not what the element is.
+STATE_NAMES = re.compile(r"(?<![a-z])(?:has|with|without|no|is|can)[-_]|[-_](?:enabled|disabled|on|off|open|closed)$")
 MAIN_NAMES = re.compile(r"(?<![a-z])(?:article|content|post|entry|story|main|body|text)(?![a-z])")
 
 _TAG = re.compile(
@@ -63,18 +70,20 @@ _SENTENCE = re.compile(r"[.!?,;:]\s|[.!?]$|[。、！？]")
 @dataclass
 class Element:
     tag: str
-    #: +1 inside main text, -1 inside boilerplate, 0 unknown.
-    role: int
+    #: Cost of going against the element: positive for main text, negative for boilerplate.
+    role: float
     #: Whether the role comes from the element's kind, not from a name.
     firm: bool
     number: int
+    #: Number of the element around it.
+    parent: int
 
 
 @dataclass
 class Block:
     text: str
     link_chars: int
-    role: int
+    role: float
     parent: int
 
 
@@ -96,31 +105,49 @@ class _Reader:
         if self.parts:
             text = " ".join(html.unescape("".join(self.parts)).split())
             if text:
-                self.blocks.append(Block(text, self.links, element.role, element.number))
+                self.blocks.append(Block(text, self.links, element.role, element.parent))
         self.parts, self.links = [], 0
 
 
-def _role(tag: str, attributes: str, above: Element) -> tuple[int, bool]:
+def _named_role(names: str) -> float:
+    """What an element's class, id and role say about its text."""
+    role = 0.0
+    for name in names.split():
+        if STATE_NAMES.search(name):
+            continue
+        if BOILERPLATE_NAMES.search(name):
+            rest = DOUBTFUL_NAMES.sub("", name)
+            if rest == name or not re.search("[a-z-]", rest) or BOILERPLATE_NAMES.search(rest):
+                return -ROLE_COST
+            role = role or -DOUBT_COST
+        elif MAIN_NAMES.search(name):
+            role = ROLE_COST
+    return role
+
+
+def _role(tag: str, attributes: str, above: Element, opens_page: bool) -> tuple[float, bool]:
+    if tag == "form" and opens_page:
+        # Some sites put the whole page into one form.
+        return -DOUBT_COST, False
     if tag in BOILERPLATE_ELEMENTS or (attributes and _HIDING.search(attributes)):
-        return -1, True
-    names = " ".join(_NAMING.findall(attributes)).lower() if attributes else ""
-    if names and tag not in ("html", "body") and BOILERPLATE_NAMES.search(names):
-        if not (tag in MAIN_ELEMENTS and MAIN_NAMES.search(names)):
-            return -1, above.firm and above.role < 0
-    if above.role < 0 and (above.firm or tag not in MAIN_ELEMENTS):
+        return -ROLE_COST, True
+    names = " ".join(n.strip("\"'") for n in _NAMING.findall(attributes)).lower() if attributes else ""
+    named = _named_role(names) if names and tag not in ("html", "body") else 0.0
+    if named == -ROLE_COST and not (tag in MAIN_ELEMENTS and MAIN_NAMES.search(names)):
+        return named, above.firm and above.role < 0
+    if above.role == -ROLE_COST and (above.firm or tag not in MAIN_ELEMENTS):
         return above.role, above.firm
     if tag in MAIN_ELEMENTS:
-        return 1, True
+        return ROLE_COST, True
     if tag == "header" and above.role <= 0:
-        return -1, True
-    if above.role == 0 and names and tag not in ("html", "body") and MAIN_NAMES.search(names):
-        return 1, False
-    return above.role, above.firm
+        return -ROLE_COST, True
+    return (named, False) if named and above.role <= 0 else (above.role, above.firm)
 
 
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; broken markup is read as it comes."""
-    reader, stack = _Reader(), [Element("", 0, False, 0)]
+    reader, stack = _Reader(), [Element("", 0, False, 0, 0)]
+    open_tags: Counter[str] = Counter()
     lower: str | None = None
     at = number = links = 0
     while match := _TAG.search(page, at):
@@ -138,11 +165,13 @@ def read_blocks(page: str) -> list[Block]:
                 links = 0
             elif tag in INLINE and tag != "span":
                 continue
-            known = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
             if tag not in INLINE:
                 reader.close(stack[-1])
-            if known:
-                del stack[known:]
+            while open_tags[tag]:
+                closed = stack.pop().tag
+                open_tags[closed] -= 1
+                if closed == tag:
+                    break
             continue
         if tag in SELF_CLOSING and match[3].endswith("/") and not _UNQUOTED_END.search(match[3]):
             continue
@@ -163,9 +192,11 @@ def read_blocks(page: str) -> list[Block]:
         if tag in VOID:
             continue
         if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack[-1].tag in (tag, "p"):
-            stack.pop()
+            open_tags[stack.pop().tag] -= 1
         number += 1
-        stack.append(Element(tag, *_role(tag, match[3], stack[-1]), number))
+        opens_page = stack[-1].tag in ("", "html", "body") and not reader.blocks
+        stack.append(Element(tag, *_role(tag, match[3], stack[-1], opens_page), number, stack[-1].number))
+        open_tags[tag] += 1
         if tag == "body":
             stack[-1].role, stack[-1].firm = 0, False
     reader.text(page[at:], links > 0)
@@ -177,12 +208,12 @@ def label_costs(block: Block) -> tuple[float, float]:
     """Cost of calling a block boilerplate, and of calling it main text."""
     size = len(block.text)
     linked = min(1.0, block.link_chars / size)
-    main = 0.5 + min(size, 400) / 100 + min(len(_SENTENCE.findall(block.text[:2000])), 4) / 2
+    main = 0.5 + min(size, 400) / 100 + sum(1 for _ in islice(_SENTENCE.finditer(block.text), 4)) / 2
     other = 0.4 + 7 * linked
     if block.role > 0:
-        main += ROLE_COST
-    elif block.role < 0:
-        other += ROLE_COST
+        main += block.role
+    else:
+        other -= block.role
     return main * (1 - 0.8 * linked) if block.role <= 0 else main, other
 
 

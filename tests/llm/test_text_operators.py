@@ -6,6 +6,7 @@ import collections
 import hashlib
 import math
 import re
+import time
 import zlib
 
 import numpy as np
@@ -322,6 +323,44 @@ def test_main_text_leaves_page_furniture_out():
     assert maintext.main_text(None) == maintext.main_text("") == maintext.main_text("<!-- open") == ""
 
 
+ARTICLE = "<h1>A title</h1><p>" + "The first sentence, which is long, says what follows. " * 5 + "</p><p>Another one ends it.</p>"
+
+
+@pytest.mark.parametrize(
+    "opening, kept",
+    [
+        ('<div class="entry-content has-sidebar">', True),
+        ('<div class="post share-enabled">', True),
+        ('<div class="review-article">', True),
+        ("<div class='legal-review'>", True),
+        ('<form id="page" action="/">', True),
+        ('<div class="post-comments">', False),
+        ('<div class="sidebar-content">', False),
+        ('<div class="cookie-notice">', False),
+        ('<div class="ad">', False),
+        ('<div class="legal">', False),
+        ('<p>Intro.</p><form action="/">', False),
+    ],
+)
+def test_names_of_containers_decide_only_where_they_are_clear(opening, kept):
+    page = f'<html><body>{opening}{ARTICLE}<div class="sidebar"><p>More to read, if you like.</p></div></div></form></body></html>'
+    found = maintext.main_text(page)
+    assert ("A title" in found, "first sentence" in found, "Another one" in found) == (kept,) * 3
+    assert "More to read" not in found
+
+
+def test_sentences_count_wherever_they_stand_in_a_block():
+    words, sentences = "word " * 600, "One, two. Three, four. " * 5
+    for text in (words + sentences, sentences + words):
+        assert maintext.main_text(f"<div><p>{text}</p></div>") == text.strip()
+
+
+def test_stray_closing_tags_are_skipped_quickly():
+    started = time.monotonic()
+    assert maintext.main_text("<article>" + "<div>" * 20_000 + "Text." + "</section>" * 20_000) == "Text."
+    assert time.monotonic() - started < 5
+
+
 def test_self_closed_drawings_and_formulas_keep_the_text_around_them():
     page = """<article><p>Before <svg class="i"/>the icon, <svg><text>drawn</text></svg>and <math><mi>x</mi><mo>=</mo>
     <mn>2</mn><annotation>x=2</annotation></math> after it.</p><svg width="1" /><p>Last one.</p></article>"""
