@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+#: Spark's setting that removes shuffle files at the end of a query.
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def checkpoint_folder(df: DataFrame) -> str:
     """The folder that the session names for checkpoints.
@@ -24,5 +26,13 @@ def checkpoint_folder(df: DataFrame) -> str:
 def written(df: DataFrame) -> DataFrame:
     """Write a frame as Parquet to a new folder in the checkpoint folder and read it."""
     path = f"{checkpoint_folder(df)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(REMOVE_SHUFFLES, None)
+    # The table replaces the shuffles that made it; without this they would fill
+    # the executors' disks until the garbage collector finds them.
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(REMOVE_SHUFFLES) if before is None else conf.set(REMOVE_SHUFFLES, before)
     return df.sparkSession.read.parquet(path)
