@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,21 +140,32 @@ def _first_shingles(order):
     return first
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _name_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with the name of their set."""
     for batch in batches:
+        at = 0
         for chunk in wordhash.chunks(batch.column(0)):
-            sets = list(_sets(chunk))
-            names = pa.array([_identity(s) for s in sets], pa.int64())
-            yield pa.record_batch([names, pa.array([s.tobytes() for s in sets], pa.binary())], ["set", "shingles"])
+            names = pa.array([_identity(s) for s in _sets(chunk)], pa.int64())
+            yield pa.record_batch([names, batch.column(0).slice(at, len(chunk))], ["set", "text"])
+            at += len(chunk)
+
+
+def _sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
+    for chunk in wordhash.chunks(texts):
+        yield from _sets(chunk)
 
 
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether two sets share enough shingles, compared exactly."""
-    answers = []
-    for a, b in zip(left, right):
-        a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-        common = len(np.intersect1d(a, b, assume_unique=True))
-        answers.append(100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common))
+    """Whether the sets of two texts share enough shingles, compared exactly."""
+    answers: list[bool] = []
+    # Pairs with the same right text follow each other; its set is made once.
+    runs = pc.run_end_encode(right)
+    sets = _sets_of(left)
+    for b, end in zip(_sets_of(runs.values), runs.run_ends.to_pylist()):
+        while len(answers) < end:
+            a = next(sets)
+            common = len(np.intersect1d(a, b, assume_unique=True))
+            answers.append(100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common))
     return pa.array(answers, pa.bool_())
 
 
@@ -169,7 +181,8 @@ def _may_be_similar(left: pa.Array, right: pa.Array) -> pa.Array:
 def _linked(pairs: DataFrame, rows: DataFrame, leaders: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough.
 
-    Sets are made anew, from one text for each set that a pair names.
+    One text for each set that a pair names is brought to the pairs. Texts take a
+    fraction of the room of their hashed shingles, which are made where they meet.
     """
     pairs = written(pairs)
     named = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
@@ -177,10 +190,10 @@ def _linked(pairs: DataFrame, rows: DataFrame, leaders: DataFrame) -> DataFrame:
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     texts = rows.join(wanted, "id", "left_semi").select("text")
-    sets = written(texts.mapInArrow(_whole_sets, "set long, shingles binary").dropDuplicates(["set"]))
+    sets = written(texts.mapInArrow(_name_texts, "set long, text string").dropDuplicates(["set"]))
     similar = F.arrow_udf(_similar, "boolean")
-    with_a = pairs.join(sets.toDF("a", "set_a"), "a")
-    return written(with_a.join(sets.toDF("b", "set_b"), "b").where(similar("set_a", "set_b")).select("a", "b"))
+    with_a = pairs.join(sets.toDF("a", "text_a"), "a")
+    return written(with_a.join(sets.toDF("b", "text_b"), "b").where(similar("text_a", "text_b")).select("a", "b"))
 
 
 class CountTree:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 #: Spark's setting that removes shuffle files at the end of a query.
 REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+
 def checkpoint_folder(df: DataFrame) -> str:
     """The folder that the session names for checkpoints.
 
