@@ -223,6 +223,8 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     Every byte inside a string of 200 bytes that also starts elsewhere, in the
     same text or another, is removed. Null texts are empty. Equal rows count as
     two documents, so all of a long enough text goes from both.
+    Every text needs an id of its own: different texts that share one lose the
+    spans of all, and a text without one loses nothing and may hide repeats.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     spans = repeated_spans(rows).distinct().groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
