@@ -117,7 +117,9 @@ def feed_health(pings: DataFrame) -> DataFrame:
 def _count_hours(spark: SparkSession, out: str):
     def process(batch: DataFrame, epoch: int) -> None:
         arrived = batch.withColumn("dia", F.to_date("gps_fecha_hora_chile"))
-        store.append(arrived, f"{out}/pings", epoch, "dataset_name", "dia")
+        # Folders by day alone, as one for each batch and day would hold few pings;
+        # in their order, those of one batch are found without reading the others.
+        store.append(arrived.sortWithinPartitions("dia", "dataset_name"), f"{out}/pings", epoch, "dia")
         received = store.upto(spark, f"{out}/pings", DAILY_PINGS, epoch)
         days = store.in_partitions(received, arrived.select("dataset_name", "dia").distinct(), "dataset_name", "dia")
         touched = _with_hour(batch).select(*HOUR).distinct()

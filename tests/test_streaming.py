@@ -6,9 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from busaudit import jobs
 from busaudit.operators import geofence
 from busaudit.plans.stages import trip_stage
-from busaudit.schemas import TRIP_COLUMNS
+from busaudit.schemas import INPUT_SCHEMAS, TRIP_COLUMNS
 from busaudit.sources.tables import Tables
 from busaudit.streaming import pings as stream
 from busaudit.streaming import store
@@ -164,3 +165,23 @@ def test_feed_health_matches_batch_counts(spark, feed):
         .select("dataset_name", "id_vehiculo", "hora", "pings", "sin_posicion", (F.col("pings") - F.col("_d")).alias("repetidos"))
     )
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+@pytest.fixture(scope="module")
+def folders(spark, data_dir):
+    """The smallest sample with every table as a folder of files."""
+    root = tempfile.mkdtemp(prefix="folders-")
+    for name in (*INPUT_SCHEMAS, "late_pings"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_feed_health_job,
+    ],
+)
+def test_streams_read_tables_that_are_folders(spark, data_dir, folders, job):
+    found = sorted(map(str, job(spark, folders).collect()))
+    assert found and found == sorted(map(str, job(spark, f"{data_dir}/sf0.001").collect()))
