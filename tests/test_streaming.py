@@ -180,6 +180,7 @@ def folders(spark, data_dir):
     "job",
     [
         jobs.stream_feed_health_job,
+        jobs.stream_trip_detection_job,
     ],
 )
 def test_streams_read_tables_that_are_folders(spark, data_dir, folders, job):
