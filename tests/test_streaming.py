@@ -182,6 +182,7 @@ def folders(spark, data_dir):
         jobs.stream_feed_health_job,
         jobs.stream_trip_detection_job,
         jobs.stream_geofence_hits_job,
+        jobs.stream_trip_revisions_job,
     ],
 )
 def test_streams_read_tables_that_are_folders(spark, data_dir, folders, job):
