@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from busaudit.operators import calendars, geofence, history, matching, scoring, trips
 from busaudit.rules import LEGACY, PRODUCTION
+from busaudit.schemas import INPUT_SCHEMAS
 
 from conftest import d, ts
 
@@ -269,3 +270,10 @@ def test_repeated_pings_take_consecutive_numbers(spark):
         ("V1", 1, 0.5), ("V1", 2, 1.0), ("V1", 3, 1.0), ("V1", 4, 1.0), ("V1", 5, 1.0),
         ("V1", 6, None), ("V1", 7, None), ("V1", 8, 1.0), ("V1", 9, 1.0), ("V2", 1, 1.0),
     ]
+
+
+def test_pings_are_grouped_and_shuffled_once(spark, capsys):
+    gps = "dataset_name string, id_vehiculo string, fechahora_local timestamp_ntz, fe_fecha date, lon double, lat double"
+    geofence.ping_runs(spark.createDataFrame([("B1", "V1", T0, T0.date(), -70.6, -33.4)], gps)).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("lon#" in line for line in shuffles) == 1
