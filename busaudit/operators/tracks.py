@@ -35,7 +35,7 @@ def vehicle_kilometres(runs: DataFrame, trips: DataFrame, max_speed: float = MAX
     once, and the latest end of all trips begun so far is compared with the leg's
     end. A leg faster than ``max_speed`` is counted, not measured.
     """
-    track = Window.partitionBy(*VEHICLE).orderBy("id_gps")
+    track = Window.partitionBy(*VEHICLE).orderBy("fechahora_local", "lon", "lat")
     following = {f"_{c}": F.lead(c).over(track) for c in ("fechahora_local", "lon", "lat")}
     legs = located(runs).withColumns(following).where(F.col("_lon").isNotNull() | (F.col(COPIES) > 1))
     metres = ellipsoid_distance(F.col("lon"), F.col("lat"), F.col("_lon"), F.col("_lat"))
