@@ -96,19 +96,19 @@ def route_lines(calendar: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return sets.join(lines, ["id_contrato", "id_pc"]).select("dataset_name", *ROUTE, "linea")
 
 
-def _from_line(line: str, lon: str, lat: str) -> tuple[Column, Column]:
-    """Metres from a ping to the segments that join the circles, and whether it is in a circle."""
+def _metres_from_line(line: str, lon: str, lat: str) -> Column:
+    """Metres from a ping to the segments that join the circles."""
 
     def placed(circle: Column) -> Column:
         east, north = local_metres(circle["lon"], circle["lat"], F.col(lon), F.col(lat))
         return F.struct(east.alias("x"), north.alias("y"))
 
-    inside = F.exists(
-        line, lambda c: ellipsoid_distance(F.col(lon), F.col(lat), c["lon"], c["lat"]) <= c["radio"]
-    )
     # A bound name computes each circle's place once for both of its segments.
-    points = F.transform(F.array(F.transform(line, placed)), _nearest)
-    return points[0], inside
+    return F.transform(F.array(F.transform(line, placed)), _nearest)[0]
+
+
+def _in_a_circle(line: str, lon: str, lat: str) -> Column:
+    return F.exists(line, lambda c: ellipsoid_distance(F.col(lon), F.col(lat), c["lon"], c["lat"]) <= c["radio"])
 
 
 def _nearest(points: Column) -> Column:
@@ -131,14 +131,14 @@ def route_deviations(
     """
     driven = trips.select(*TRIP, *ROUTE, "hh_inicio", "hh_fin")
     on_route = pings_of_trips(located(runs), driven).join(lines, ["dataset_name", *ROUTE])
-    metres, inside = _from_line("linea", "lon", "lat")
-    columns = [*TRIP, *ROUTE, "id_gps", COPIES, "fechahora_local"]
-    measured = on_route.select(*columns, metres.alias("_metres"), inside.alias("_inside"))
-    far = ~F.col("_inside") & (F.col("_metres") > limit)
+    measured = on_route.withColumn("_metres", _metres_from_line("linea", "lon", "lat"))
+    # Only the few pings far from the line are tested against the circles.
+    far = F.when(F.col("_metres") > limit, ~_in_a_circle("linea", "lon", "lat")).otherwise(False)
+    columns = [*TRIP, *ROUTE, "id_gps", COPIES, "fechahora_local", "_metres"]
     order = Window.partitionBy(*TRIP).orderBy("id_gps")
     near_so_far = F.count_if(~F.col("_far")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     detours = (
-        measured.withColumn("_far", far)
+        measured.select(*columns, far.alias("_far"))
         .withColumn("_run", near_so_far)
         .where("_far")
         .groupBy(*TRIP, *ROUTE, "_run")
