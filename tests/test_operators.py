@@ -277,3 +277,12 @@ def test_pings_are_grouped_and_shuffled_once(spark, capsys):
     geofence.ping_runs(spark.createDataFrame([("B1", "V1", T0, T0.date(), -70.6, -33.4)], gps)).explain()
     shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     assert sum("lon#" in line for line in shuffles) == 1
+
+
+def test_a_small_timetable_is_expanded_by_all_tasks(spark, capsys):
+    days = [("B1", "C1", d("2025-01-06"), 1, 1, 1, 1)]
+    calendar = spark.createDataFrame(days, "dataset_name string, id_contrato string, fe_fecha date, id_po int, id_it int, id_pc int, id_ve int")
+    row = ("C1", 1, "A", 0, 1, "08:00:00", 60.0, 5.0, 5.0, *[1] * 7)
+    calendars.timetable_calendar(calendar, spark.createDataFrame([row], INPUT_SCHEMAS["timetables"])).explain()
+    # Spark merges the tasks of a small shuffle unless their number was asked for.
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
