@@ -1,6 +1,6 @@
 """The way between checkpoints: distances driven, and detours from a route.
 
-Both work on runs of identical pings in time order (``geofence.ping_runs``), so
+Both work on runs of identical pings (``geofence.distinct_pings``, ``ping_runs``), so
 repeats cost nothing. A ping without position, or at (0, 0), is no place.
 """
 
