@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busaudit.llm import wordhash
-from busaudit.llm.storage import written
+from busaudit.llm.storage import remove_written, written
 
 REPEAT_BYTES = 200
 GRAM_BYTES = 64
@@ -179,24 +179,31 @@ def _single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
-    """Spans (id, first, last) that repeated strings cover; they may overlap."""
+    """Distinct spans (id, first, last) that repeated strings cover; they may overlap."""
     anchors = written(rows.mapInArrow(_anchor_rows, "id long, first int, place int, last int, gram long, around long"))
     occurrence = F.struct("id", "first", "place", "last")
     kinds = anchors.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(occurrence).alias("at"))
     kinds = written(kinds.join(kinds.groupBy("gram").agg(F.sum("n").alias("all"), F.count("*").alias("kinds")).where("all > 1"), "gram"))
-    whole = anchors.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"]).where(
-        F.col("last") - F.col("first") >= REPEAT_BYTES
+    # Each table goes once the next is written, so that the disks never hold all of them.
+    whole = written(
+        anchors.join(kinds.where("n > 1").select("gram", "around"), ["gram", "around"])
+        .where(F.col("last") - F.col("first") >= REPEAT_BYTES)
+        .select("id", "first", "last")
     )
+    remove_written(anchors)
     wanted = kinds.where("kinds > 1").select("gram", "at.*", (F.col("kinds") > TOGETHER).alias("many"))
     by_text = wanted.groupBy("id").agg(F.collect_list(F.struct("first", "place", "last", "gram", "many")).alias("wanted"))
     texts = rows.dropDuplicates(["id"]).join(by_text, "id").select("id", "text", "wanted")
     cut = written(texts.mapInArrow(_cut_surroundings, "id long, first int, place int, gram long, many boolean, bytes binary"))
+    remove_written(kinds)
     few = cut.where("not many").repartition("gram").sortWithinPartitions("gram")
     edges = few.mapInArrow(_compare_together, "id long, first int, last int")
     single = cut.where("many").mapInArrow(_single_strings, "id long, first int, key long")
     again = single.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     common = single.join(again, "key").select("id", "first", (F.col("first") + REPEAT_BYTES).alias("last"))
-    return whole.select("id", "first", "last").union(edges).union(common)
+    spans = written(whole.union(edges).union(common).distinct())
+    remove_written(whole, cut)
+    return spans
 
 
 def _without(text: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
@@ -227,7 +234,7 @@ def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     spans of all, and a text without one loses nothing and may hide repeats.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    spans = repeated_spans(rows).distinct().groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = repeated_spans(rows).groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     cleaned = F.arrow_udf(_without, "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string>")
     found = rows.join(spans, "id", "left")
     return found.select(F.col("id").alias("doc_id"), cleaned("text", "spans.first", "spans.last").alias("r")).select("doc_id", "r.*")

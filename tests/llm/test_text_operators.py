@@ -8,6 +8,7 @@ import math
 import re
 import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -22,6 +23,7 @@ from busaudit.llm import (
     personal,
     quality,
     repeats,
+    storage,
 )
 from pyspark.sql import functions as F
 
@@ -139,6 +141,13 @@ def test_repeated_bytes_match_a_count_of_every_string(docs, texts):
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_repeat_search_keeps_only_its_last_table(docs):
+    folder = Path(storage.checkpoint_folder(docs).removeprefix("file:"))
+    before = set(folder.glob("table-*"))
+    repeats.remove_repeats(docs).collect()
+    assert len(set(folder.glob("table-*")) - before) == 1
+
+
 def test_packed_pieces_give_back_every_token(docs, texts):
     rows = packing.pack_documents(docs).collect()
     tokenizer = packing.load_tokenizer()
