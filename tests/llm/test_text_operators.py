@@ -277,6 +277,26 @@ def test_word_probabilities_add_up_to_one(spark):
     assert [r.p for r in found] == pytest.approx([1, 1])
 
 
+def test_word_probabilities_are_averaged_over_sweeps(spark, monkeypatch):
+    rows = [(far, 1, w, n, math.log10(0.25)) for far in range(3) for w, n in enumerate((900, 300 + far, 40, 0))]
+    grams = spark.createDataFrame(rows, "far long, near long, word long, n long, spelled double")
+    predict, predicted = perplexity._predict, []
+
+    def noted(rows, *totals):
+        out = predict(rows, *totals)
+        if "far" in rows.columns:
+            predicted.append(out)
+        return out
+
+    monkeypatch.setattr(perplexity, "_predict", noted)
+    fitted = perplexity.fit_words(grams, sweeps=3)
+    averaged, *sweeps = [
+        np.array([10**r.log_p for r in frame.orderBy("far", "word").collect()]) for frame in (fitted, *predicted[1:])
+    ]
+    assert len(sweeps) == 3 and not np.allclose(sweeps[0], sweeps[-1], rtol=1e-6)
+    assert averaged == pytest.approx(np.mean(sweeps, 0))
+
+
 def test_spelling_probabilities_add_up_to_one():
     counts = np.zeros((perplexity.CLASSES**perplexity.DEPTH, perplexity.SYMBOLS))
     counts[5, 97], counts[37, 98], counts[0, 256] = 900, 3, 40
