@@ -2,12 +2,14 @@
 
 import math
 import random
-from datetime import date, datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from busaudit.functions.geo import ellipsoid_distance
 from busaudit.operators import geofence
+from busaudit.rules import PRODUCTION
 
 
 def vincenty(lon1, lat1, lon2, lat2):
@@ -76,3 +78,30 @@ def test_grid_join_equals_brute_force(spark):
                 expected.add((p[2], c[4]))
     assert got == expected
     assert len(got) > 100
+
+
+def test_ends_of_visits_give_the_events_of_all_hits(spark):
+    # Made-up track: a bus jumps between two circles and the open road, also over midnight.
+    rng = random.Random(5)
+    places = [(-70.60, -33.40), (-70.6001, -33.4001), (-70.65, -33.45), (-70.70, -33.50), (None, None)]
+    rows = []
+    for vehicle in ("V1", "V2", "V3"):
+        place = places[0]
+        for minute in range(0, 4320, 9):
+            place = rng.choice(places) if rng.random() < 0.4 else place
+            at = datetime(2025, 1, 6) + timedelta(minutes=minute)
+            rows += [("B1", vehicle, at, at.date(), *place)] * rng.choice([1, 1, 1, 3])
+    rows.append(("B1", "V4", datetime(2025, 1, 6, 8), date(2025, 1, 6), *places[0]))
+    gps = "dataset_name string, id_vehiculo string, fechahora_local timestamp_ntz, fe_fecha date, lon double, lat double"
+    pings = geofence.ping_runs(spark.createDataFrame(rows, gps))
+    days = [("B1", "C1", date(2025, 1, k), 1, 1, 1, 1) for k in (6, 7, 8)]
+    calendar = spark.createDataFrame(days, "dataset_name string, id_contrato string, fe_fecha date, id_po int, id_it int, id_pc int, id_ve int")
+    circles = [("C1", 1, "A", 0, n, *places[k], 80.0) for n, k in ((1, 0), (2, 2), (3, 0))]
+    checkpoints = spark.createDataFrame(
+        circles, "id_contrato string, id_pc int, id_servicio string, id_sentido int, n_pc int, lon double, lat double, radio double"
+    )
+    hits, ends = (geofence.geofence_hits(pings, calendar, checkpoints, ends=e) for e in (False, True))
+    assert ends.count() < 0.7 * hits.count()
+    for rules in (PRODUCTION, replace(PRODUCTION, lone_ping_exits=True)):
+        events = [sorted(map(tuple, geofence.passage_runs(h, rules).collect())) for h in (hits, ends)]
+        assert events[0] == events[1] and len(events[0]) > 100

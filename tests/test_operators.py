@@ -286,3 +286,14 @@ def test_a_small_timetable_is_expanded_by_all_tasks(spark, capsys):
     calendars.timetable_calendar(calendar, spark.createDataFrame([row], INPUT_SCHEMAS["timetables"])).explain()
     # Spark merges the tasks of a small shuffle unless their number was asked for.
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_departures_are_listed_once_to_number_them(spark, capsys):
+    days = [("B1", "C1", d("2025-01-06"), 1, 1, 1, 1), ("B1", "C1", d("2025-01-07"), 1, 1, 1, 1)]
+    calendar = spark.createDataFrame(days, "dataset_name string, id_contrato string, fe_fecha date, id_po int, id_it int, id_pc int, id_ve int")
+    rows = [("C1", 1, "A", 0, 1, t, 60.0, 5.0, 5.0, *[1] * 7) for t in ("24:10:00", "08:00:00", None)]
+    slots = calendars.timetable_calendar(calendar, spark.createDataFrame(rows, INPUT_SCHEMAS["timetables"]))
+    times = [ts("2025-01-06 08:00:00"), ts("2025-01-07 00:10:00"), None, ts("2025-01-07 08:00:00"), ts("2025-01-08 00:10:00"), None]
+    assert [(r.id_it_ca, r.hh_control) for r in slots.orderBy("id_it_ca").collect()] == list(enumerate(times, 1))
+    slots.explain()
+    assert capsys.readouterr().out.count("Window [row_number()") == 1
