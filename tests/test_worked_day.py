@@ -3,7 +3,9 @@
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from busaudit.operators import trips
 from busaudit.plans.stages import indicator_stage, trip_stage
 from busaudit.rules import LEGACY
 
@@ -113,3 +115,22 @@ def test_legacy_extra_trips(spark):
     assert (last.kpi_cumplimiento_mes, last.kpi_cumplimiento_dia, last.kpi_cumplimiento_horario) == (1.0, 1.0, 0.0)
     assert last.rn_estado is None
     assert rows["12:00:00"].kpi_ve == 1.0
+
+
+def plan_of(frame, capsys) -> str:
+    capsys.readouterr()
+    frame.explain()
+    return capsys.readouterr().out
+
+
+def test_trimming_sorts_no_events_again(spark, capsys):
+    route = "id_pc int, id_servicio string, id_sentido int"
+    schema = f"dataset_name string, id_vehiculo string, id_gps long, fechahora_local timestamp_ntz, {route}, n_pc int"
+    # The second trip goes back to its second stop after the terminal.
+    stops = [1, 2, 1, 2, 3, 2]
+    rows = [("b", "V", k, ts("2024-01-08T08:00:00"), 1, "A", 0, n) for k, n in enumerate(stops)]
+    segments = trips.segment_trips(spark.createDataFrame(rows, schema))
+    terminals = spark.createDataFrame([("b", 1, "A", 0, 3)], f"dataset_name string, {route}, max_pc int")
+    trimmed = trips.trim_after_terminal(segments, F.broadcast(terminals))
+    assert plan_of(trimmed, capsys).count("Sort [") == plan_of(segments, capsys).count("Sort [") == 1
+    assert sorted(r.id_gps for r in trimmed.collect()) == [0, 1, 2, 3, 4]
