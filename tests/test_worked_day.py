@@ -134,3 +134,9 @@ def test_trimming_sorts_no_events_again(spark, capsys):
     trimmed = trips.trim_after_terminal(segments, F.broadcast(terminals))
     assert plan_of(trimmed, capsys).count("Sort [") == plan_of(segments, capsys).count("Sort [") == 1
     assert sorted(r.id_gps for r in trimmed.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_older_rules_test_pings_against_circles_once(spark, capsys):
+    stage = trip_stage(day_tables(spark), rules=LEGACY, validate=False)
+    assert "HYPOT" in plan_of(stage.events, capsys).upper()
+    assert "HYPOT" not in plan_of(stage.segments, capsys).upper()
