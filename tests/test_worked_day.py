@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from busaudit import jobs
 from busaudit.operators import trips
 from busaudit.plans.stages import indicator_stage, trip_stage
 from busaudit.rules import LEGACY
@@ -140,3 +141,11 @@ def test_older_rules_test_pings_against_circles_once(spark, capsys):
     stage = trip_stage(day_tables(spark), rules=LEGACY, validate=False)
     assert "HYPOT" in plan_of(stage.events, capsys).upper()
     assert "HYPOT" not in plan_of(stage.segments, capsys).upper()
+
+
+def test_pings_of_pooled_uploads_are_brought_together_once(spark, monkeypatch, capsys):
+    given = []
+    monkeypatch.setattr(jobs, "_tables", lambda spark, root: day_tables(spark))
+    monkeypatch.setattr(jobs, "trip_stage", lambda t, **scope: given.append(t.gps_pings) or trip_stage(t, **scope))
+    assert jobs.contract_month_indicators_job(spark, "").count() == 5
+    assert "Aggregate" not in plan_of(given[0], capsys)
