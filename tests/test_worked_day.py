@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from busaudit import jobs
-from busaudit.operators import trips
+from busaudit.operators import calendars, trips
+from busaudit.plans import stages
 from busaudit.plans.stages import indicator_stage, trip_stage
 from busaudit.rules import LEGACY
 
@@ -124,6 +125,12 @@ def plan_of(frame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_older_rules_test_pings_against_circles_once(spark, capsys):
+    stage = trip_stage(day_tables(spark), rules=LEGACY, validate=False)
+    assert "HYPOT" in plan_of(stage.events, capsys).upper()
+    assert "HYPOT" not in plan_of(stage.segments, capsys).upper()
+
+
 def test_trimming_sorts_no_events_again(spark, capsys):
     route = "id_pc int, id_servicio string, id_sentido int"
     schema = f"dataset_name string, id_vehiculo string, id_gps long, fechahora_local timestamp_ntz, {route}, n_pc int"
@@ -137,10 +144,12 @@ def test_trimming_sorts_no_events_again(spark, capsys):
     assert sorted(r.id_gps for r in trimmed.collect()) == [0, 1, 2, 3, 4]
 
 
-def test_older_rules_test_pings_against_circles_once(spark, capsys):
-    stage = trip_stage(day_tables(spark), rules=LEGACY, validate=False)
-    assert "HYPOT" in plan_of(stage.events, capsys).upper()
-    assert "HYPOT" not in plan_of(stage.segments, capsys).upper()
+def test_corrections_share_one_day_profile(spark, monkeypatch):
+    made, profile = [], calendars.service_day_profile
+    monkeypatch.setattr(calendars, "service_day_profile", lambda slots: made.append(1) or profile(slots))
+    monkeypatch.setattr(stages, "CORRECTIONS", {"distinct_roster": None})
+    assert stages.rule_quirk_effects(trip_stage(day_tables(spark))).count() == 1
+    assert len(made) == 1
 
 
 def test_pings_of_pooled_uploads_are_brought_together_once(spark, monkeypatch, capsys):
